@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from seatledger.plans import reports, views
+from seatledger.plans import inventory, lifecycle, reports, views
+from seatledger.sources import commands
 from seatledger.tables import load_tables
 
 
@@ -151,3 +152,73 @@ def earliest_rows(spark: SparkSession, path: str) -> DataFrame:
 
 def first_free_seats(spark: SparkSession, path: str) -> DataFrame:
     return views.first_free_seats(load_tables(spark, path), 1)
+
+
+# ------------------------------------------------------------------ requests
+
+def read_commands(spark: SparkSession, path: str) -> DataFrame:
+    return commands.read_commands(load_tables(spark, path).api_requests)
+
+
+# ------------------------------------------------------------------ inventory
+
+def generate_seat_units(spark: SparkSession, path: str) -> DataFrame:
+    return inventory.generate_seat_units(load_tables(spark, path).seats)
+
+
+def repair_inventory(spark: SparkSession, path: str) -> DataFrame:
+    return inventory.repair_inventory(load_tables(spark, path)).outcomes
+
+
+def reconcile_seat_counters(spark: SparkSession, path: str) -> DataFrame:
+    return inventory.reconcile_seat_counters(load_tables(spark, path))
+
+
+def sync_sold_status(spark: SparkSession, path: str) -> DataFrame:
+    return inventory.sync_sold_status(load_tables(spark, path))
+
+
+def release_refunded_seats(spark: SparkSession, path: str) -> DataFrame:
+    return inventory.release_refunded_seats(load_tables(spark, path)).outcomes
+
+
+def assign_missing_seats(spark: SparkSession, path: str) -> DataFrame:
+    return inventory.assign_missing_seats(load_tables(spark, path)).outcomes
+
+
+def seat_inventory_audit(spark: SparkSession, path: str) -> DataFrame:
+    return inventory.seat_inventory_audit(load_tables(spark, path))
+
+
+# ------------------------------------------------------------------ lifecycle
+
+def allocate_seats(spark: SparkSession, path: str) -> DataFrame:
+    return lifecycle.allocate_seats(load_tables(spark, path)).outcomes
+
+
+def book_for_customers(spark: SparkSession, path: str) -> DataFrame:
+    return lifecycle.book_for_customers(load_tables(spark, path)).outcomes
+
+
+def pay_bookings(spark: SparkSession, path: str) -> DataFrame:
+    return lifecycle.pay_bookings(load_tables(spark, path)).outcomes
+
+
+def pay_carts(spark: SparkSession, path: str) -> DataFrame:
+    return lifecycle.pay_carts(load_tables(spark, path)).outcomes
+
+
+def cancel_bookings(spark: SparkSession, path: str) -> DataFrame:
+    return lifecycle.cancel_bookings(load_tables(spark, path)).outcomes
+
+
+def apply_refunds(spark: SparkSession, path: str) -> DataFrame:
+    return lifecycle.apply_refunds(load_tables(spark, path)).outcomes
+
+
+def apply_customer_refunds(spark: SparkSession, path: str) -> DataFrame:
+    return lifecycle.apply_customer_refunds(load_tables(spark, path)).outcomes
+
+
+def refund_amounts(spark: SparkSession, path: str) -> DataFrame:
+    return lifecycle.refund_amounts(load_tables(spark, path))

@@ -1,53 +1,74 @@
-"""Exact per-key row numbering that does not put a hot key into one task.
+"""Exact per-key running counts and row numbers that do not put a hot key into one task.
 
 ``row_number().over(Window.partitionBy(key).orderBy(x))`` sends every row of a
 key to a single task.  When one flight or one sale holds a large share of the
-rows, that task becomes the whole job.  :func:`rank_within` numbers rows the
-same way but in two levels:
+rows, that task becomes the whole job.  :func:`running_count` computes the same
+numbers in two levels:
 
 1. rows are cut into ``(key, bucket)`` groups, ``bucket = floor(x / width)``,
-   and numbered inside their bucket (a group never exceeds ``width`` rows when
+   and counted inside their bucket (a group never exceeds ``width`` rows when
    ``x`` is unique within a key, as seq numbers and row ids are);
-2. a small table of per-bucket counts gives each bucket the number of rows in
-   the earlier buckets of its key.
+2. a small table of per-bucket totals gives each bucket the count of the
+   earlier buckets of its key.
 
-The sum of the two is the rank.  Only the count table (one row per non-empty
-bucket) is windowed per key, so a key holding a third of all rows costs one
-task ``rows / width`` tiny rows, not the rows themselves.
+The sum of the two is the running count.  Only the totals table (one row per
+non-empty bucket) is windowed per key, so a key holding a third of all rows
+costs one task ``rows / width`` tiny rows, not the rows themselves.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_WIDTH = 1 << 20
 
 
-def rank_within(df: DataFrame, keys: Sequence[str], order: str, rank_col: str = "rank",
-                width: int = DEFAULT_WIDTH, descending: bool = False) -> DataFrame:
-    """Add ``rank_col``: 1-based position of each row among rows of equal ``keys`` by ``order``.
+def running_total(df: DataFrame, keys: Sequence[str], order: str, out: str, value: Column,
+                  inclusive: bool = True, width: int = DEFAULT_WIDTH) -> DataFrame:
+    """Add ``out``: the sum of ``value`` over rows of equal ``keys`` at or before this one.
 
-    ``keys`` must be non-null and ``order`` a non-null integer column, unique
-    within a key.  With ``descending`` the largest value ranks first.
+    Rows are ordered by ``order``, which must be a non-null integer unique
+    within a key; ``keys`` must be non-null and ``value`` an integer column.
+    With ``inclusive=False`` the row itself is left out.
     """
     keys = list(keys)
-    sign = -1 if descending else 1
-    ordered = F.col(order) * F.lit(sign)
-    bucket = "_rank_bucket"
-    staged = df.withColumn(bucket, F.floor(ordered / F.lit(width)).cast("long"))
+    bucket, hit = "_rc_bucket", "_rc_hit"
+    staged = df.withColumn(bucket, F.floor(F.col(order) / F.lit(width)).cast("long")) \
+        .withColumn(hit, F.coalesce(value, F.lit(0)).cast("long"))
     local = staged.withColumn(
-        "_rank_local",
-        F.row_number().over(Window.partitionBy(*keys, bucket).orderBy(ordered)),
+        "_rc_local",
+        F.sum(hit).over(Window.partitionBy(*keys, bucket).orderBy(order)
+                        .rowsBetween(Window.unboundedPreceding, Window.currentRow)),
     )
-    counts = staged.groupBy(*keys, bucket).agg(F.count(F.lit(1)).alias("_rank_n"))
-    before = Window.partitionBy(*keys).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(
-        *keys, bucket, F.coalesce(F.sum("_rank_n").over(before), F.lit(0)).alias("_rank_offset")
+    totals = staged.groupBy(*keys, bucket).agg(F.sum(hit).alias("_rc_total"))
+    earlier = Window.partitionBy(*keys).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(
+        *keys, bucket, F.coalesce(F.sum("_rc_total").over(earlier), F.lit(0)).alias("_rc_offset"))
+    counted = F.col("_rc_offset") + F.col("_rc_local")
+    if not inclusive:
+        counted = counted - F.col(hit)
+    return (
+        local.join(offsets, on=[*keys, bucket], how="inner")
+        .withColumn(out, counted.cast("long"))
+        .drop(bucket, hit, "_rc_local", "_rc_offset")
     )
-    joined = local.join(offsets, on=[*keys, bucket], how="inner")
-    return joined.withColumn(
-        rank_col, (F.col("_rank_offset") + F.col("_rank_local")).cast("long")
-    ).drop(bucket, "_rank_local", "_rank_offset")
+
+
+def running_count(df: DataFrame, keys: Sequence[str], order: str, out: str,
+                  flag: Column | None = None, inclusive: bool = True,
+                  width: int = DEFAULT_WIDTH) -> DataFrame:
+    """Add ``out``: among rows of equal ``keys``, how many flagged rows come at or before this one.
+
+    ``flag`` defaults to every row, which makes ``out`` the 1-based row number.
+    """
+    value = F.lit(1) if flag is None else F.when(flag, 1).otherwise(0)
+    return running_total(df, keys, order, out, value, inclusive, width)
+
+
+def rank_within(df: DataFrame, keys: Sequence[str], order: str, rank_col: str = "rank",
+                width: int = DEFAULT_WIDTH) -> DataFrame:
+    """Add ``rank_col``: 1-based position of each row among rows of equal ``keys`` by ``order``."""
+    return running_count(df, keys, order, rank_col, width=width)

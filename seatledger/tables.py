@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -51,3 +52,18 @@ class Tables:
 def load_tables(spark: SparkSession, path: str, fmt: str = "parquet") -> Tables:
     """Typed scans of the stored tables under ``path`` (one ``<table>.<fmt>`` each), opened lazily."""
     return Tables(lambda name: read_table(spark, path, name, fmt))
+
+
+@dataclass(frozen=True)
+class Change:
+    """The result of a batch: one outcome row per command plus the tables it changed.
+
+    ``tables`` is the whole bundle after the batch; ``changed`` names the tables
+    that differ from the input, which is what a writer persists.
+    ``notifications`` holds the messages the batch sends, if any.
+    """
+
+    outcomes: DataFrame
+    tables: Tables
+    changed: tuple[str, ...] = ()
+    notifications: DataFrame | None = None

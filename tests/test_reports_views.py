@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from seatledger.plans import inventory as I
 from seatledger.plans import reports as R
 from seatledger.plans import views as V
 from tests.conftest import data_dir
@@ -54,3 +55,19 @@ def con():
 @pytest.mark.parametrize("name,op,sql,ordered", CASES, ids=[c[0] for c in CASES])
 def test_matches_sql(tables, con, name, op, sql, ordered):
     assert_same(op(tables), con, sql, ordered=ordered)
+
+
+INVENTORY_CASES = [
+    ("reconcile_seat_counters", I.reconcile_seat_counters, I.RECONCILE_SEAT_COUNTERS_SQL),
+    ("sync_sold_status", I.sync_sold_status, I.SYNC_SOLD_STATUS_SQL),
+    ("release_refunded_seats", lambda t: I.release_refunded_seats(t).outcomes,
+     I.RELEASE_REFUNDED_SEATS_SQL),
+    ("assign_missing_seats", lambda t: I.assign_missing_seats(t).outcomes, I.ASSIGN_MISSING_SEATS_SQL),
+    ("seat_inventory_audit", I.seat_inventory_audit, I.SEAT_INVENTORY_AUDIT_SQL),
+    ("generate_seat_units", lambda t: I.generate_seat_units(t.seats), I.GENERATE_SEAT_UNITS_SQL),
+]
+
+
+@pytest.mark.parametrize("name,op,sql", INVENTORY_CASES, ids=[c[0] for c in INVENTORY_CASES])
+def test_inventory_matches_sql(tables, con, name, op, sql):
+    assert_same(op(tables), con, sql)
