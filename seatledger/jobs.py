@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from seatledger.plans import inventory, lifecycle, reports, views
+from seatledger.plans import inventory, lifecycle, reports, ticket_log, views
 from seatledger.sources import commands
 from seatledger.tables import load_tables
 
@@ -222,3 +222,7 @@ def apply_customer_refunds(spark: SparkSession, path: str) -> DataFrame:
 
 def refund_amounts(spark: SparkSession, path: str) -> DataFrame:
     return lifecycle.refund_amounts(load_tables(spark, path))
+
+
+def apply_ticket_log(spark: SparkSession, path: str) -> DataFrame:
+    return ticket_log.apply_ticket_log(load_tables(spark, path)).outcomes

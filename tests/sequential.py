@@ -26,8 +26,9 @@ def cents(value) -> int:
 
 
 class Replay:
-    def __init__(self, t: dict, first_seq: int):
+    def __init__(self, t: dict, first_seq: int, lines_per_request: int = 1):
         self.first_seq = first_seq
+        self.k = lines_per_request
         self.passengers = {r["id"]: r for r in t["passengers"]}
         self.passports = {r["passport"] for r in t["passengers"]}
         self.users = {r["id"]: dict(r) for r in t["users"]}
@@ -147,7 +148,7 @@ class Replay:
             return None
         return self.tariffs[f["tariff_id"]]["price"]
 
-    def pay(self, c, booking_id, owner, seq_for_id):
+    def pay(self, c, booking_id, owner, pos=0):
         price = self.price(booking_id)
         if price is None:
             return "not_found", None
@@ -155,7 +156,7 @@ class Replay:
             return "not_owner", None
         if booking_id in self.sale_of:
             return "already_paid", None
-        sid = self.new_id(self.hw_sales, seq_for_id)
+        sid = self.hw_sales + (c["seq"] - self.first_seq) * self.k + pos + 1
         self.sales[sid] = {"id": sid, "booking_id": booking_id, "amount": price, "created_at": c["ts"]}
         self.sale_of[booking_id] = sid
         for uid in self.unit_of.get(booking_id, ()):
@@ -204,10 +205,18 @@ class Replay:
         return None, (rid, freed)
 
 
-def replay(t: dict, cmds: list[dict]) -> dict[int, dict]:
-    """Outcomes by seq for typed commands (the ``read_commands`` columns)."""
+def replay(t: dict, cmds: list[dict], cart_stride: bool = False) -> dict[int, dict]:
+    """Outcomes by seq for typed commands (the ``read_commands`` columns).
+
+    With ``cart_stride`` sale ids leave room for every line of the longest cart,
+    as the mixed-log replay numbers them.
+    """
     cmds = sorted(cmds, key=lambda c: c["seq"])
-    state = Replay(t, cmds[0]["seq"] if cmds else 0)
+    k = 1
+    if cart_stride:
+        k = max([len(c["booking_ids"] or []) for c in cmds if c.get("booking_ids") is not None],
+                default=0) + 1
+    state = Replay(t, cmds[0]["seq"] if cmds else 0, k)
     out = {}
     for c in cmds:
         route = c["route"]
@@ -245,7 +254,7 @@ def replay(t: dict, cmds: list[dict]) -> dict[int, dict]:
                 owner = False
                 if route == CUSTOMER_PAY:
                     owner = state.users.get(c["actor_user_id"], {}).get("passenger_id")
-                reason, made = state.pay(c, booking, owner, c["seq"])
+                reason, made = state.pay(c, booking, owner)
                 o["reason"] = reason
                 if reason is None:
                     o["accepted"] = True
@@ -263,7 +272,7 @@ def replay(t: dict, cmds: list[dict]) -> dict[int, dict]:
                 done, skipped = [], 0
                 for pos, bid in enumerate(c["booking_ids"]):
                     if route == CART_PAY:
-                        reason, _ = state.pay(c, bid, owner, c["seq"])
+                        reason, _ = state.pay(c, bid, owner, pos)
                     else:
                         reason = state.cancel(bid, owner)
                     if reason is None:

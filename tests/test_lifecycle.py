@@ -54,3 +54,20 @@ def test_batch_equals_sequential_replay(spark, scale, name, job, routes, columns
            for seq in sorted(got)
            if any(norm(got[seq][c]) != norm(expected[seq][c]) for c in columns)]
     assert not bad, f"{len(bad)} differ, first: {bad[:5]}"
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_ticket_log_equals_sequential_replay(spark, scale):
+    from seatledger.plans import ticket_log
+    path = data_dir(scale)
+    t = load_tables(spark, path)
+    cmds = typed(t, ticket_log.ROUTES)
+    expected, _ = S.replay(python_tables(path), cmds, cart_stride=True)
+    got = {r["seq"]: r.asDict() for r in ticket_log.apply_ticket_log(t).outcomes.collect()}
+    assert set(got) == set(expected)
+    columns = ["accepted", "reason", "booking_id", "sale_id", "refund_id"]
+    bad = [(seq, got[seq]["route"], {c: (got[seq][c], expected[seq].get(c)) for c in columns
+                                     if got[seq][c] != expected[seq].get(c)})
+           for seq in sorted(got)
+           if any(got[seq][c] != expected[seq].get(c) for c in columns)]
+    assert not bad, f"{len(bad)} differ, first: {bad[:5]}"
