@@ -8,9 +8,13 @@ other parameters use the operator modules directly.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from seatledger.plans import inventory, lifecycle, reports, ticket_log, views
-from seatledger.sources import commands
+from seatledger.plans import (exports, identity, inventory, lifecycle, maintenance, quality,
+                              reports, requests, ticket_log, views)
+from seatledger.session import scratch_folder
+from seatledger.sources import commands, parquet
+from seatledger.streaming import feeds
 from seatledger.tables import load_tables
 
 
@@ -226,3 +230,151 @@ def refund_amounts(spark: SparkSession, path: str) -> DataFrame:
 
 def apply_ticket_log(spark: SparkSession, path: str) -> DataFrame:
     return ticket_log.apply_ticket_log(load_tables(spark, path)).outcomes
+
+
+# ------------------------------------------------------------------ request log
+
+def request_log_profile(spark: SparkSession, path: str) -> DataFrame:
+    return requests.request_log_profile(load_tables(spark, path))
+
+
+def screen_commands(spark: SparkSession, path: str) -> DataFrame:
+    return requests.screen_commands(load_tables(spark, path))
+
+
+def union_batches(spark: SparkSession, path: str) -> DataFrame:
+    return requests.union_batches(load_tables(spark, path))
+
+
+def assign_ids(spark: SparkSession, path: str) -> DataFrame:
+    return requests.assign_ids(load_tables(spark, path))
+
+
+def insert_if_absent(spark: SparkSession, path: str) -> DataFrame:
+    return requests.insert_if_absent(load_tables(spark, path))
+
+
+# ------------------------------------------------------------------ identity
+
+def register_users(spark: SparkSession, path: str) -> DataFrame:
+    return identity.register_users(load_tables(spark, path)).outcomes
+
+
+def link_missing_passengers(spark: SparkSession, path: str) -> DataFrame:
+    return identity.link_missing_passengers(load_tables(spark, path)).outcomes
+
+
+def resolve_identities(spark: SparkSession, path: str) -> DataFrame:
+    return identity.resolve_identities(load_tables(spark, path)).outcomes
+
+
+def audit_token_use(spark: SparkSession, path: str) -> DataFrame:
+    return identity.audit_token_use(load_tables(spark, path))
+
+
+# ------------------------------------------------------------------ maintenance
+
+def insert_rows(spark: SparkSession, path: str) -> DataFrame:
+    return maintenance.insert_rows(load_tables(spark, path)).outcomes
+
+
+def update_rows(spark: SparkSession, path: str) -> DataFrame:
+    return maintenance.update_rows(load_tables(spark, path)).outcomes
+
+
+def delete_rows(spark: SparkSession, path: str) -> DataFrame:
+    return maintenance.delete_rows(load_tables(spark, path)).outcomes
+
+
+def create_flights(spark: SparkSession, path: str) -> DataFrame:
+    return maintenance.create_flights(load_tables(spark, path)).outcomes
+
+
+def patch_flights(spark: SparkSession, path: str) -> DataFrame:
+    return maintenance.patch_flights(load_tables(spark, path)).outcomes
+
+
+def set_flights_completed(spark: SparkSession, path: str) -> DataFrame:
+    return maintenance.set_flights_completed(load_tables(spark, path)).outcomes
+
+
+def set_roles(spark: SparkSession, path: str) -> DataFrame:
+    return maintenance.set_roles(load_tables(spark, path)).outcomes
+
+
+def update_profiles(spark: SparkSession, path: str) -> DataFrame:
+    return maintenance.update_profiles(load_tables(spark, path)).outcomes
+
+
+# ------------------------------------------------------------------ quality and loading
+
+def validate_rows(spark: SparkSession, path: str) -> DataFrame:
+    return quality.validate_rows(load_tables(spark, path), "flights")
+
+
+def check_constraints(spark: SparkSession, path: str) -> DataFrame:
+    return quality.check_constraints(load_tables(spark, path))
+
+
+def load_tables_job(spark: SparkSession, path: str) -> DataFrame:
+    return quality.load_tables(spark, path, scratch_folder(spark, "daily-load"))
+
+
+def read_table(spark: SparkSession, path: str) -> DataFrame:
+    return parquet.read_table(spark, path, "bookings")
+
+
+# ------------------------------------------------------------------ exports and reports
+
+def _log_end(t) -> object:
+    """The time of the last request, used as the as-of time of report snapshots."""
+    return t.api_requests.agg(F.max("ts").alias("end")).first()["end"]
+
+
+def export_json(spark: SparkSession, path: str) -> DataFrame:
+    return exports.export_json(load_tables(spark, path))
+
+
+def write_tables(spark: SparkSession, path: str) -> DataFrame:
+    change = ticket_log.apply_ticket_log(load_tables(spark, path))
+    return exports.write_tables(spark, change, scratch_folder(spark, "ticket-log"),
+                                ["bookings", "seat_units", "seats", "ticket_sales", "refunds"])
+
+
+def snapshot_report(spark: SparkSession, path: str) -> DataFrame:
+    t = load_tables(spark, path)
+    return exports.snapshot_report(t, "sales-by-airline", as_of=_log_end(t)).outcomes
+
+
+def generate_sales_by_airline_report(spark: SparkSession, path: str) -> DataFrame:
+    t = load_tables(spark, path)
+    return exports.generate_report(t, "sales-by-airline", as_of=_log_end(t)).outcomes
+
+
+def generate_flight_occupancy_report(spark: SparkSession, path: str) -> DataFrame:
+    t = load_tables(spark, path)
+    return exports.generate_report(t, "flight-occupancy", as_of=_log_end(t),
+                                   rows_folder=scratch_folder(spark, "occupancy-rows")).outcomes
+
+
+def register_reports(spark: SparkSession, path: str) -> DataFrame:
+    return exports.register_reports(load_tables(spark, path)).outcomes
+
+
+def recent_reports(spark: SparkSession, path: str) -> DataFrame:
+    return exports.recent_reports(load_tables(spark, path))
+
+
+# ------------------------------------------------------------------ streams
+
+def stream_notifications(spark: SparkSession, path: str) -> DataFrame:
+    folder = scratch_folder(spark, "notification-feed")
+    feeds.run_notification_feed(spark, path, f"{folder}/feed", f"{folder}/checkpoint")
+    return spark.read.parquet(f"{folder}/feed")
+
+
+def stream_ticket_log(spark: SparkSession, path: str) -> DataFrame:
+    folder = scratch_folder(spark, "ticket-log-stream")
+    feeds.run_ticket_log(spark, path, path, f"{folder}/state", f"{folder}/outcomes",
+                         f"{folder}/checkpoint")
+    return feeds.read_outcomes(spark, f"{folder}/outcomes")

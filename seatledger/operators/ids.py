@@ -14,22 +14,22 @@ from pyspark.sql import functions as F
 
 
 def high_water(existing: DataFrame, column: str = "id", floor: int | None = None) -> DataFrame:
-    """One row, ``_hw``: the largest existing id (0 for an empty table), or ``floor`` if higher."""
+    """One row, ``_ids_hw``: the largest existing id (0 for an empty table), or ``floor`` if higher."""
     hw = F.coalesce(F.max(column), F.lit(0)).cast("long")
     if floor is not None:
         hw = F.greatest(hw, F.lit(int(floor)).cast("long"))
-    return existing.agg(hw.alias("_hw"))
+    return existing.agg(hw.alias("_ids_hw"))
 
 
 def assign_ids(cmds: DataFrame, existing: DataFrame, out: str = "new_id", column: str = "id",
                floor: int | None = None, order: str = "seq") -> DataFrame:
     """Add ``out`` to every command: a new id above all ids of ``existing``, rising with ``order``."""
     stats = high_water(existing, column, floor).crossJoin(
-        cmds.agg(F.coalesce(F.min(order), F.lit(0)).cast("long").alias("_first")))
+        cmds.agg(F.coalesce(F.min(order), F.lit(0)).cast("long").alias("_ids_first")))
     return (
         cmds.crossJoin(F.broadcast(stats))
-        .withColumn(out, (F.col("_hw") + F.col(order) - F.col("_first") + 1).cast("long"))
-        .drop("_hw", "_first")
+        .withColumn(out, (F.col("_ids_hw") + F.col(order) - F.col("_ids_first") + 1).cast("long"))
+        .drop("_ids_hw", "_ids_first")
     )
 
 
@@ -44,6 +44,6 @@ def offset_ids(df: DataFrame, existing: DataFrame, rank: Column, span: Column, k
     hw = high_water(existing, column)
     return (
         df.crossJoin(F.broadcast(hw))
-        .withColumn(out, (F.col("_hw") + (rank - 1) * span + key).cast("long"))
-        .drop("_hw")
+        .withColumn(out, (F.col("_ids_hw") + (rank - 1) * span + key).cast("long"))
+        .drop("_ids_hw")
     )

@@ -72,3 +72,25 @@ def rank_within(df: DataFrame, keys: Sequence[str], order: str, rank_col: str =
                 width: int = DEFAULT_WIDTH) -> DataFrame:
     """Add ``rank_col``: 1-based position of each row among rows of equal ``keys`` by ``order``."""
     return running_count(df, keys, order, rank_col, width=width)
+
+
+def running_max_before(df: DataFrame, order: str, value: str, out: str,
+                       width: int = DEFAULT_WIDTH) -> DataFrame:
+    """Add ``out``: the largest ``value`` over all rows with a smaller ``order`` (null for the first).
+
+    The running maximum over the whole table is taken in two levels: inside
+    ``order`` buckets of ``width`` rows, and across buckets over a summary
+    with one row per bucket, which is the only part seen by a single task.
+    """
+    bucket = "_rm_bucket"
+    staged = df.withColumn(bucket, F.floor(F.col(order) / F.lit(width)).cast("long"))
+    inside = Window.partitionBy(bucket).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    staged = staged.withColumn("_rm_inside", F.max(value).over(inside))
+    summary = staged.groupBy(bucket).agg(F.max(value).alias("_rm_bucket_max"))
+    earlier = Window.orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
+    summary = summary.select(bucket, F.max("_rm_bucket_max").over(earlier).alias("_rm_before"))
+    return (
+        staged.join(summary, bucket, "left")
+        .withColumn(out, F.greatest("_rm_inside", "_rm_before"))
+        .drop(bucket, "_rm_inside", "_rm_before")
+    )

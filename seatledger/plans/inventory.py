@@ -89,7 +89,7 @@ def repair_inventory(t: Tables, capacities: DataFrame | None = None,
             .join(seats.select("flight_id"), "flight_id", "left_anti")
         )
         new_counters = lacking.crossJoin(F.broadcast(high_water(seats))).select(
-            (F.col("_hw") + F.col("flight_id")).alias("id"), "flight_id", "total_seats",
+            (F.col("_ids_hw") + F.col("flight_id")).alias("id"), "flight_id", "total_seats",
             F.col("total_seats").alias("available_seats"))
         seats = seats.unionByName(new_counters)
     added = missing_units(seats, t.seat_units, as_of).drop("seat_number")

@@ -60,10 +60,12 @@ class Change:
 
     ``tables`` is the whole bundle after the batch; ``changed`` names the tables
     that differ from the input, which is what a writer persists.
-    ``notifications`` holds the messages the batch sends, if any.
+    ``notifications`` holds the messages the batch sends, if any.  Jobs whose
+    outcome is a table state keep their per-request decisions in ``decisions``.
     """
 
     outcomes: DataFrame
     tables: Tables
     changed: tuple[str, ...] = ()
     notifications: DataFrame | None = None
+    decisions: DataFrame | None = None
