@@ -198,3 +198,15 @@ def audit_token_use(t: Tables, uses: DataFrame | None = None,
     known = ~F.col("label").isin("malformed", "unknown")
     return x.select("seq", F.when(known, F.col("id")).alias("token_id"),
                     F.when(known, F.col("user_id")).alias("user_id"), "label")
+
+
+LINK_MISSING_PASSENGERS_SQL = """
+WITH u AS (SELECT id AS user_id, 'AUTO-LINK-' || CAST(id AS VARCHAR) AS passport
+           FROM users WHERE passenger_id IS NULL),
+hw AS (SELECT coalesce(max(id), 0) AS hw FROM passengers),
+f AS (SELECT min(user_id) AS first_user FROM u)
+SELECT u.user_id, u.passport, u.passport NOT IN (SELECT passport FROM passengers) AS linked,
+       CASE WHEN u.passport NOT IN (SELECT passport FROM passengers)
+            THEN CAST(hw.hw + u.user_id - f.first_user + 1 AS BIGINT) END AS passenger_id
+FROM u, hw, f
+"""

@@ -162,3 +162,116 @@ def load_tables(spark, source: str, target: str, fmt: str = "parquet") -> DataFr
     report = load_report(t)
     report.write.mode("errorifexists").parquet(f"{target}/load_report.parquet")
     return spark.read.parquet(f"{target}/load_report.parquet")
+
+
+VALIDATE_FLIGHTS_SQL = """
+SELECT id, CASE
+  WHEN id IS NULL THEN 'missing:id'
+  WHEN id <= 0 THEN 'nonpositive:id'
+  WHEN flight_number IS NULL THEN 'missing:flight_number'
+  WHEN flight_number = '' THEN 'empty:flight_number'
+  WHEN length(flight_number) > 32 THEN 'too_long:flight_number'
+  WHEN airline_id IS NULL THEN 'missing:airline_id'
+  WHEN airline_id <= 0 THEN 'nonpositive:airline_id'
+  WHEN tariff_id IS NULL THEN 'missing:tariff_id'
+  WHEN tariff_id <= 0 THEN 'nonpositive:tariff_id'
+  WHEN origin IS NULL THEN 'missing:origin'
+  WHEN length(origin) > 128 THEN 'too_long:origin'
+  WHEN destination IS NULL THEN 'missing:destination'
+  WHEN length(destination) > 128 THEN 'too_long:destination'
+  WHEN is_completed IS NULL THEN 'missing:is_completed'
+END AS reason
+FROM flights
+"""
+
+CHECK_CONSTRAINTS_SQL = """
+WITH v(table_name, constraint_name, id) AS (
+  SELECT 'airlines', 'id_unique', id FROM airlines WHERE id IN (SELECT id FROM airlines GROUP BY id HAVING count(*) > 1)
+  UNION ALL SELECT 'tariffs', 'id_unique', id FROM tariffs WHERE id IN (SELECT id FROM tariffs GROUP BY id HAVING count(*) > 1)
+  UNION ALL SELECT 'flights', 'id_unique', id FROM flights WHERE id IN (SELECT id FROM flights GROUP BY id HAVING count(*) > 1)
+  UNION ALL SELECT 'passengers', 'id_unique', id FROM passengers WHERE id IN (SELECT id FROM passengers GROUP BY id HAVING count(*) > 1)
+  UNION ALL SELECT 'users', 'id_unique', id FROM users WHERE id IN (SELECT id FROM users GROUP BY id HAVING count(*) > 1)
+  UNION ALL SELECT 'bookings', 'id_unique', id FROM bookings WHERE id IN (SELECT id FROM bookings GROUP BY id HAVING count(*) > 1)
+  UNION ALL SELECT 'seats', 'id_unique', id FROM seats WHERE id IN (SELECT id FROM seats GROUP BY id HAVING count(*) > 1)
+  UNION ALL SELECT 'seat_units', 'id_unique', id FROM seat_units WHERE id IN (SELECT id FROM seat_units GROUP BY id HAVING count(*) > 1)
+  UNION ALL SELECT 'ticket_sales', 'id_unique', id FROM ticket_sales WHERE id IN (SELECT id FROM ticket_sales GROUP BY id HAVING count(*) > 1)
+  UNION ALL SELECT 'refunds', 'id_unique', id FROM refunds WHERE id IN (SELECT id FROM refunds GROUP BY id HAVING count(*) > 1)
+  UNION ALL SELECT 'refresh_tokens', 'id_unique', id FROM refresh_tokens WHERE id IN (SELECT id FROM refresh_tokens GROUP BY id HAVING count(*) > 1)
+  UNION ALL SELECT 'airlines', 'code_unique', id FROM airlines WHERE code IN (SELECT code FROM airlines GROUP BY code HAVING count(*) > 1)
+  UNION ALL SELECT 'flights', 'flight_number_unique', id FROM flights WHERE flight_number IN (SELECT flight_number FROM flights GROUP BY flight_number HAVING count(*) > 1)
+  UNION ALL SELECT 'passengers', 'passport_unique', id FROM passengers WHERE passport IN (SELECT passport FROM passengers GROUP BY passport HAVING count(*) > 1)
+  UNION ALL SELECT 'users', 'email_unique', id FROM users WHERE email IN (SELECT email FROM users GROUP BY email HAVING count(*) > 1)
+  UNION ALL SELECT 'users', 'passenger_id_unique', id FROM users WHERE passenger_id IN (SELECT passenger_id FROM users WHERE passenger_id IS NOT NULL GROUP BY passenger_id HAVING count(*) > 1)
+  UNION ALL SELECT 'seats', 'flight_id_unique', id FROM seats WHERE flight_id IN (SELECT flight_id FROM seats GROUP BY flight_id HAVING count(*) > 1)
+  UNION ALL SELECT 'seat_units', 'booking_id_unique', id FROM seat_units WHERE booking_id IN (SELECT booking_id FROM seat_units WHERE booking_id IS NOT NULL GROUP BY booking_id HAVING count(*) > 1)
+  UNION ALL SELECT 'ticket_sales', 'booking_id_unique', id FROM ticket_sales WHERE booking_id IN (SELECT booking_id FROM ticket_sales GROUP BY booking_id HAVING count(*) > 1)
+  UNION ALL SELECT 'refresh_tokens', 'token_hash_unique', id FROM refresh_tokens WHERE token_hash IN (SELECT token_hash FROM refresh_tokens GROUP BY token_hash HAVING count(*) > 1)
+  UNION ALL SELECT 'seat_units', 'flight_seat_unique', u.id FROM seat_units u JOIN (SELECT flight_id, seat_no FROM seat_units WHERE flight_id IS NOT NULL AND seat_no IS NOT NULL GROUP BY flight_id, seat_no HAVING count(*) > 1) d ON d.flight_id = u.flight_id AND d.seat_no = u.seat_no
+  UNION ALL SELECT 'airlines', 'name_not_null', id FROM airlines WHERE name IS NULL
+  UNION ALL SELECT 'airlines', 'code_not_null', id FROM airlines WHERE code IS NULL
+  UNION ALL SELECT 'tariffs', 'name_not_null', id FROM tariffs WHERE name IS NULL
+  UNION ALL SELECT 'tariffs', 'price_not_null', id FROM tariffs WHERE price IS NULL
+  UNION ALL SELECT 'flights', 'flight_number_not_null', id FROM flights WHERE flight_number IS NULL
+  UNION ALL SELECT 'flights', 'airline_id_not_null', id FROM flights WHERE airline_id IS NULL
+  UNION ALL SELECT 'flights', 'tariff_id_not_null', id FROM flights WHERE tariff_id IS NULL
+  UNION ALL SELECT 'flights', 'origin_not_null', id FROM flights WHERE origin IS NULL
+  UNION ALL SELECT 'flights', 'destination_not_null', id FROM flights WHERE destination IS NULL
+  UNION ALL SELECT 'flights', 'is_completed_not_null', id FROM flights WHERE is_completed IS NULL
+  UNION ALL SELECT 'passengers', 'full_name_not_null', id FROM passengers WHERE full_name IS NULL
+  UNION ALL SELECT 'passengers', 'passport_not_null', id FROM passengers WHERE passport IS NULL
+  UNION ALL SELECT 'passengers', 'last_name_not_null', id FROM passengers WHERE last_name IS NULL
+  UNION ALL SELECT 'passengers', 'contact_number_not_null', id FROM passengers WHERE contact_number IS NULL
+  UNION ALL SELECT 'users', 'email_not_null', id FROM users WHERE email IS NULL
+  UNION ALL SELECT 'users', 'role_not_null', id FROM users WHERE role IS NULL
+  UNION ALL SELECT 'users', 'created_at_not_null', id FROM users WHERE created_at IS NULL
+  UNION ALL SELECT 'bookings', 'passenger_id_not_null', id FROM bookings WHERE passenger_id IS NULL
+  UNION ALL SELECT 'bookings', 'flight_id_not_null', id FROM bookings WHERE flight_id IS NULL
+  UNION ALL SELECT 'bookings', 'created_at_not_null', id FROM bookings WHERE created_at IS NULL
+  UNION ALL SELECT 'seats', 'flight_id_not_null', id FROM seats WHERE flight_id IS NULL
+  UNION ALL SELECT 'seats', 'total_seats_not_null', id FROM seats WHERE total_seats IS NULL
+  UNION ALL SELECT 'seats', 'available_seats_not_null', id FROM seats WHERE available_seats IS NULL
+  UNION ALL SELECT 'seat_units', 'flight_id_not_null', id FROM seat_units WHERE flight_id IS NULL
+  UNION ALL SELECT 'seat_units', 'seat_no_not_null', id FROM seat_units WHERE seat_no IS NULL
+  UNION ALL SELECT 'seat_units', 'status_not_null', id FROM seat_units WHERE status IS NULL
+  UNION ALL SELECT 'seat_units', 'created_at_not_null', id FROM seat_units WHERE created_at IS NULL
+  UNION ALL SELECT 'ticket_sales', 'booking_id_not_null', id FROM ticket_sales WHERE booking_id IS NULL
+  UNION ALL SELECT 'ticket_sales', 'amount_not_null', id FROM ticket_sales WHERE amount IS NULL
+  UNION ALL SELECT 'ticket_sales', 'created_at_not_null', id FROM ticket_sales WHERE created_at IS NULL
+  UNION ALL SELECT 'refunds', 'sale_id_not_null', id FROM refunds WHERE sale_id IS NULL
+  UNION ALL SELECT 'refunds', 'amount_not_null', id FROM refunds WHERE amount IS NULL
+  UNION ALL SELECT 'refunds', 'created_at_not_null', id FROM refunds WHERE created_at IS NULL
+  UNION ALL SELECT 'refresh_tokens', 'user_id_not_null', id FROM refresh_tokens WHERE user_id IS NULL
+  UNION ALL SELECT 'refresh_tokens', 'token_hash_not_null', id FROM refresh_tokens WHERE token_hash IS NULL
+  UNION ALL SELECT 'refresh_tokens', 'expires_at_not_null', id FROM refresh_tokens WHERE expires_at IS NULL
+  UNION ALL SELECT 'refresh_tokens', 'created_at_not_null', id FROM refresh_tokens WHERE created_at IS NULL
+  UNION ALL SELECT t.name, 'id_not_null', NULL FROM (
+      SELECT 'airlines' AS name, count(*) - count(id) AS n FROM airlines UNION ALL
+      SELECT 'tariffs', count(*) - count(id) FROM tariffs UNION ALL
+      SELECT 'flights', count(*) - count(id) FROM flights UNION ALL
+      SELECT 'passengers', count(*) - count(id) FROM passengers UNION ALL
+      SELECT 'users', count(*) - count(id) FROM users UNION ALL
+      SELECT 'bookings', count(*) - count(id) FROM bookings UNION ALL
+      SELECT 'seats', count(*) - count(id) FROM seats UNION ALL
+      SELECT 'seat_units', count(*) - count(id) FROM seat_units UNION ALL
+      SELECT 'ticket_sales', count(*) - count(id) FROM ticket_sales UNION ALL
+      SELECT 'refunds', count(*) - count(id) FROM refunds UNION ALL
+      SELECT 'refresh_tokens', count(*) - count(id) FROM refresh_tokens) t WHERE t.n > 0
+  UNION ALL SELECT 'tariffs', 'price_nonnegative', id FROM tariffs WHERE price < 0
+  UNION ALL SELECT 'ticket_sales', 'amount_nonnegative', id FROM ticket_sales WHERE amount < 0
+  UNION ALL SELECT 'refunds', 'amount_nonnegative', id FROM refunds WHERE amount < 0
+  UNION ALL SELECT 'seats', 'total_nonnegative', id FROM seats WHERE total_seats < 0
+  UNION ALL SELECT 'seats', 'available_in_range', id FROM seats WHERE available_seats < 0 OR available_seats > total_seats
+  UNION ALL SELECT 'flights', 'airline_id_fk', id FROM flights WHERE airline_id IS NOT NULL AND airline_id NOT IN (SELECT id FROM airlines WHERE id IS NOT NULL)
+  UNION ALL SELECT 'flights', 'tariff_id_fk', id FROM flights WHERE tariff_id IS NOT NULL AND tariff_id NOT IN (SELECT id FROM tariffs WHERE id IS NOT NULL)
+  UNION ALL SELECT 'bookings', 'passenger_id_fk', id FROM bookings WHERE passenger_id IS NOT NULL AND passenger_id NOT IN (SELECT id FROM passengers WHERE id IS NOT NULL)
+  UNION ALL SELECT 'bookings', 'flight_id_fk', id FROM bookings WHERE flight_id IS NOT NULL AND flight_id NOT IN (SELECT id FROM flights WHERE id IS NOT NULL)
+  UNION ALL SELECT 'seats', 'flight_id_fk', id FROM seats WHERE flight_id IS NOT NULL AND flight_id NOT IN (SELECT id FROM flights WHERE id IS NOT NULL)
+  UNION ALL SELECT 'seat_units', 'flight_id_fk', id FROM seat_units WHERE flight_id IS NOT NULL AND flight_id NOT IN (SELECT id FROM flights WHERE id IS NOT NULL)
+  UNION ALL SELECT 'seat_units', 'booking_id_fk', id FROM seat_units WHERE booking_id IS NOT NULL AND booking_id NOT IN (SELECT id FROM bookings WHERE id IS NOT NULL)
+  UNION ALL SELECT 'ticket_sales', 'booking_id_fk', id FROM ticket_sales WHERE booking_id IS NOT NULL AND booking_id NOT IN (SELECT id FROM bookings WHERE id IS NOT NULL)
+  UNION ALL SELECT 'refunds', 'sale_id_fk', id FROM refunds WHERE sale_id IS NOT NULL AND sale_id NOT IN (SELECT id FROM ticket_sales WHERE id IS NOT NULL)
+  UNION ALL SELECT 'users', 'passenger_id_fk', id FROM users WHERE passenger_id IS NOT NULL AND passenger_id NOT IN (SELECT id FROM passengers WHERE id IS NOT NULL)
+  UNION ALL SELECT 'refresh_tokens', 'user_id_fk', id FROM refresh_tokens WHERE user_id IS NOT NULL AND user_id NOT IN (SELECT id FROM users WHERE id IS NOT NULL)
+)
+SELECT DISTINCT table_name, constraint_name, CAST(id AS BIGINT) AS id FROM v
+"""

@@ -44,3 +44,6 @@ def read_table(spark: SparkSession, path: str, table: str, fmt: str = "parquet",
                 f"declared {field.dataType.simpleString()}"
             )
     return raw.select(*[F.col(f.name) for f in declared.fields if f.name in found])
+
+
+READ_BOOKINGS_SQL = "SELECT id, passenger_id, flight_id, created_at FROM bookings"

@@ -71,3 +71,24 @@ INVENTORY_CASES = [
 @pytest.mark.parametrize("name,op,sql", INVENTORY_CASES, ids=[c[0] for c in INVENTORY_CASES])
 def test_inventory_matches_sql(tables, con, name, op, sql):
     assert_same(op(tables), con, sql)
+
+
+def test_quality_and_log_statements(tables, con):
+    from seatledger.plans import identity, quality, requests
+    from seatledger.sources import parquet
+    assert_same(quality.validate_rows(tables, "flights"), con, quality.VALIDATE_FLIGHTS_SQL)
+    assert_same(quality.check_constraints(tables), con, quality.CHECK_CONSTRAINTS_SQL)
+    assert_same(requests.screen_commands(tables), con, requests.SCREEN_COMMANDS_SQL)
+    assert_same(requests.assign_ids(tables), con, requests.ASSIGN_IDS_SQL)
+    assert_same(identity.link_missing_passengers(tables).outcomes, con,
+                identity.LINK_MISSING_PASSENGERS_SQL)
+    assert_same(tables.bookings, con, parquet.READ_BOOKINGS_SQL)
+
+
+@pytest.mark.parametrize("scale", ["odd"])
+def test_constraints_on_odd_rows(spark, scale):
+    from seatledger.plans import quality
+    from seatledger.tables import load_tables
+    t = load_tables(spark, data_dir(scale))
+    assert_same(quality.check_constraints(t), duck(data_dir(scale)), quality.CHECK_CONSTRAINTS_SQL)
+    assert_same(quality.validate_rows(t, "flights"), duck(data_dir(scale)), quality.VALIDATE_FLIGHTS_SQL)
