@@ -14,7 +14,8 @@ one at a time in ``seq`` order, but each job is computed set-based:
 * **Refunds** are a fold per sale (a rejected request uses none of the cap), so
   a window sum would be wrong.  Sales whose requests cannot reach the cap are
   accepted wholesale; only sales that might exceed it are folded, in ``seq``
-  order, by a streaming grouped Pandas function with one running total of state.
+  order, by a Pandas function streaming over partitions sorted by sale, with
+  one running total of state.
 
 Rejection reasons are listed in the order they are checked.
 """
@@ -31,6 +32,7 @@ from seatledger.operators.ranking import rank_within, running_count
 from seatledger.plans.inventory import missing_units, raise_counters
 from seatledger.plans.views import derive_notifications, free_units
 from seatledger.schema import MONEY
+from seatledger.session import materialize
 from seatledger.sources import commands as C
 from seatledger.tables import Change, Tables
 
@@ -468,7 +470,7 @@ def decide_refunds(t: Tables, requests: DataFrame) -> DataFrame:
         F.col("_cap").alias("cap_cents"), F.col("_stored_n").alias("stored_n"))
     folded = (
         hard.repartition("sale_id").sortWithinPartitions("sale_id", "seq")
-        .groupBy("sale_id").applyInPandas(fold_refunds, REFUND_FOLD_SCHEMA)
+        .mapInPandas(fold_refunds, REFUND_FOLD_SCHEMA)
     )
     hard_done = folded.select(
         "seq", F.when(F.col("accepted"), _null("string")).otherwise(F.lit("exceeds_sale")).alias("reason"),
@@ -508,7 +510,7 @@ def refund_batch(t: Tables, cmds: DataFrame) -> Change:
         (customer & F.col("_done"), "flight_completed"),
     )
     requests = x.select("seq", "ts", "sale_id", "amount", pre.alias("pre_reason"))
-    decided = assign_ids(decide_refunds(t, requests), t.refunds, out="_refund_id")
+    decided = materialize(assign_ids(decide_refunds(t, requests), t.refunds, out="_refund_id"))
     accepted = decided.filter(F.col("reason").isNull())
     new_refunds = accepted.select(F.col("_refund_id").alias("id"), "sale_id", "amount",
                                   F.col("ts").alias("created_at"))

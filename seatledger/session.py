@@ -50,3 +50,14 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new, never reused folder under the checkpoint directory."""
     base = ensure_checkpoint_dir(spark).rstrip("/")
     return f"{base}/{label}-{uuid.uuid4().hex}"
+
+
+def materialize(df):
+    """Compute ``df`` once and cut its lineage with a reliable checkpoint.
+
+    Used where one intermediate result feeds several outputs (outcomes and the
+    tables derived from them), so the work behind it runs once, and a lost
+    executor does not send the job back to the raw input.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
