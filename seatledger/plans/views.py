@@ -341,12 +341,13 @@ def profile_documents(t: Tables, user_id: int | None = None) -> DataFrame:
 # ---------------------------------------------------------------- notifications
 
 def derive_notifications(t: Tables, sales: DataFrame | None = None,
-                         refunds: DataFrame | None = None) -> DataFrame:
+                         refunds: DataFrame | None = None,
+                         sale_lookup: DataFrame | None = None) -> DataFrame:
     """One message per sale and per refund to the booking's passenger.
 
     ``sales`` and ``refunds`` default to the stored tables; batch jobs pass the
-    rows they just created.  Refunds resolve their booking through the stored
-    sales plus the given ones.
+    rows they just created.  Refunds resolve their booking through
+    ``sale_lookup``, by default the stored sales plus the given ones.
     """
     sales = t.ticket_sales if sales is None else sales
     refunds = t.refunds if refunds is None else refunds
@@ -357,9 +358,12 @@ def derive_notifications(t: Tables, sales: DataFrame | None = None,
         .select(F.lit("sale").alias("kind"), "source_id", "passenger_id",
                 F.lit(SALE_MESSAGE).alias("message"), "created_at")
     )
-    known_sales = t.ticket_sales.select("id", "booking_id")
-    if sales is not t.ticket_sales:
-        known_sales = known_sales.unionByName(sales.select("id", "booking_id"))
+    if sale_lookup is not None:
+        known_sales = sale_lookup.select("id", "booking_id")
+    else:
+        known_sales = t.ticket_sales.select("id", "booking_id")
+        if sales is not t.ticket_sales:
+            known_sales = known_sales.unionByName(sales.select("id", "booking_id"))
     refund_rows = (
         refunds.select(F.col("id").alias("source_id"), "sale_id", "created_at")
         .join(known_sales.withColumnRenamed("id", "sale_id"), "sale_id", "inner")

@@ -38,7 +38,7 @@ def notification_stream(t: Tables, sales: DataFrame, refunds: DataFrame) -> Data
     refund's booking) are fixed tables joined to each micro-batch, so the feed
     is stateless.  Sales or refunds whose booking is missing produce nothing.
     """
-    return derive_notifications(t, sales=sales, refunds=refunds)
+    return derive_notifications(t, sales=sales, refunds=refunds, sale_lookup=t.ticket_sales)
 
 
 def run_notification_feed(spark: SparkSession, source: str, sink: str, checkpoint: str,
