@@ -13,8 +13,6 @@ _RFC3339 = re.compile(
     r"^\d{4}-\d{2}-\d{2}[Tt ]\d{2}:\d{2}:\d{2}(\.\d{1,9})?([Zz]|[+-]\d{2}:\d{2})$"
 )
 
-Bound = "str | dt.datetime | None"
-
 
 class BadBound(ValueError):
     """A range bound that is not RFC 3339 with a time and an offset."""
@@ -42,11 +40,13 @@ def parse_bound(value) -> dt.datetime | None:
 
 
 def rfc3339(value: dt.datetime | None) -> str | None:
-    """UTC text form used in report payloads."""
+    """UTC text used in report payloads: seconds, a fraction only when there is one, then 'Z'."""
     if value is None:
         return None
-    return value.astimezone(dt.timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ") if value.microsecond == 0 \
-        else value.astimezone(dt.timezone.utc).isoformat().replace("+00:00", "Z")
+    text = value.astimezone(dt.timezone.utc).strftime("%Y-%m-%dT%H:%M:%S")
+    if value.microsecond:
+        text += ("." + f"{value.microsecond:06d}").rstrip("0")
+    return text + "Z"
 
 
 def in_range(column: Column, start=None, end=None) -> Column:

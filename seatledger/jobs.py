@@ -378,3 +378,11 @@ def stream_ticket_log(spark: SparkSession, path: str) -> DataFrame:
     feeds.run_ticket_log(spark, path, path, f"{folder}/state", f"{folder}/outcomes",
                          f"{folder}/checkpoint")
     return feeds.read_outcomes(spark, f"{folder}/outcomes")
+
+
+def daily_sales(spark: SparkSession, path: str) -> DataFrame:
+    return reports.daily_sales(load_tables(spark, path))
+
+
+def route_occupancy(spark: SparkSession, path: str) -> DataFrame:
+    return reports.route_occupancy(load_tables(spark, path))

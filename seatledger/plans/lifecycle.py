@@ -243,7 +243,7 @@ def book_for_customers(t: Tables, cmds: DataFrame | None = None) -> Change:
                 (F.col("flight_id") <= 0, "invalid"),
             ).alias("pre_reason"))
     )
-    change = allocate(t2, req, repair=True)
+    change = allocate(t2, materialize(req), repair=True)
     return Change(change.outcomes, change.tables,
                   ("bookings", "seat_units", "seats", "passengers", "users"))
 

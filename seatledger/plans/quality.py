@@ -92,25 +92,44 @@ def _duplicates(df: DataFrame, table: str, columns: list[str], name: str) -> Dat
     return _violations(keyed.join(repeated.select(*columns), columns, "left_semi"), table, name)
 
 
+def row_checks(table: str) -> list[tuple[str, Column]]:
+    """The CHECK constraints of ``table`` as ``(name, failing condition)``."""
+    return {
+        "tariffs": [("price_nonnegative", F.col("price") < 0)],
+        "ticket_sales": [("amount_nonnegative", F.col("amount") < 0)],
+        "refunds": [("amount_nonnegative", F.col("amount") < 0)],
+        "seats": [("total_nonnegative", F.col("total_seats") < 0),
+                  ("available_in_range", (F.col("available_seats") < 0)
+                   | (F.col("available_seats") > F.col("total_seats")))],
+    }.get(table, [])
+
+
+def _row_violations(df: DataFrame, table: str) -> DataFrame:
+    """Required-column and check violations of one table in a single scan.
+
+    Each row yields the names of the rules it breaks, exploded to one row each.
+    """
+    checks = [(f"{c}_not_null", F.col(c).isNull()) for c in REQUIRED[table]]
+    checks += row_checks(table)
+    names = F.array(*[F.when(cond, F.lit(name)) for name, cond in checks])
+    return df.select(F.lit(table).alias("table_name"),
+                     F.explode(F.array_compact(names)).alias("constraint_name"),
+                     F.col("id").cast("long").alias("id"))
+
+
 def check_constraints(t: Tables) -> DataFrame:
-    """``table_name, constraint_name, id`` for every violated key, required column, check and reference."""
-    parts = []
+    """``table_name, constraint_name, id`` for every violated key, required column, check and reference.
+
+    Row rules of a table share one scan; each unique key is one aggregate
+    (map-side combined) joined back to the rows that share a value; each
+    reference is an anti join to the parent's ids.
+    """
+    parts = [_row_violations(t.get(table), table) for table in ROW_TABLES]
     for table in ROW_TABLES:
-        df = t.get(table)
-        parts.append(_duplicates(df, table, ["id"], "id_unique"))
-        for column in REQUIRED[table]:
-            parts.append(_violations(df.filter(F.col(column).isNull()), table, f"{column}_not_null"))
+        parts.append(_duplicates(t.get(table), table, ["id"], "id_unique"))
     for table, column in UNIQUE:
         parts.append(_duplicates(t.get(table), table, [column], f"{column}_unique"))
     parts.append(_duplicates(t.seat_units, "seat_units", ["flight_id", "seat_no"], "flight_seat_unique"))
-    parts.append(_violations(t.tariffs.filter(F.col("price") < 0), "tariffs", "price_nonnegative"))
-    parts.append(_violations(t.ticket_sales.filter(F.col("amount") < 0), "ticket_sales",
-                             "amount_nonnegative"))
-    parts.append(_violations(t.refunds.filter(F.col("amount") < 0), "refunds", "amount_nonnegative"))
-    parts.append(_violations(t.seats.filter(F.col("total_seats") < 0), "seats", "total_nonnegative"))
-    parts.append(_violations(
-        t.seats.filter((F.col("available_seats") < 0)
-                       | (F.col("available_seats") > F.col("total_seats"))), "seats", "available_in_range"))
     for table, column, parent in FOREIGN_KEYS:
         child = t.get(table).filter(F.col(column).isNotNull())
         ids = t.get(parent).select(F.col("id").alias(column))

@@ -9,7 +9,7 @@ columns it needs.  Time ranges are inclusive and filter the stored
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seatledger.functions.timerange import within_range
@@ -191,3 +191,78 @@ LATEST_REFUND_SQL = """
 SELECT sale_id, max(id) AS refund_id, arg_max(amount, id) AS refund_amount
 FROM refunds GROUP BY sale_id
 """
+
+
+def daily_sales(t: Tables) -> DataFrame:
+    """Per UTC day: sales and their gross amount, refunds and their amount, and the net.
+
+    Sales count on the day they were made and refunds on the day they were
+    made, so a refund of an old sale lowers the net of its own day.
+    """
+    sales = t.ticket_sales.groupBy(F.to_date("created_at").alias("day")).agg(
+        F.count(F.lit(1)).alias("sales_count"), F.sum("amount").cast(MONEY_SUM).alias("sales_sum"))
+    refunds = t.refunds.groupBy(F.to_date("created_at").alias("day")).agg(
+        F.count(F.lit(1)).alias("refund_count"), F.sum("amount").cast(MONEY_SUM).alias("refund_sum"))
+    zero = F.lit(0).cast("long")
+    return (
+        sales.join(refunds, "day", "full")
+        .select("day", F.coalesce("sales_count", zero).alias("sales_count"),
+                F.coalesce("sales_sum", _zero_money()).alias("sales_sum"),
+                F.coalesce("refund_count", zero).alias("refund_count"),
+                F.coalesce("refund_sum", _zero_money()).alias("refund_sum"))
+        .withColumn("net_sum", (F.col("sales_sum") - F.col("refund_sum")).cast(MONEY_SUM))
+        .orderBy("day")
+    )
+
+
+def _place(column: str) -> Column:
+    return F.upper(F.trim(F.col(column)))
+
+
+def route_occupancy(t: Tables) -> DataFrame:
+    """Per route (origin and destination, trimmed and upper-cased): flights, units and gross sales.
+
+    Flights without a route text are left out.  Built from the per-flight
+    occupancy, so units and sales are counted separately and never multiply.
+    """
+    per_flight = flight_occupancy(t)
+    routes = t.flights.select(F.col("id").alias("flight_id"), _place("origin").alias("origin"),
+                              _place("destination").alias("destination"))
+    return (
+        per_flight.join(routes, "flight_id", "inner")
+        .filter((F.col("origin") != "") & (F.col("destination") != ""))
+        .groupBy("origin", "destination")
+        .agg(F.count(F.lit(1)).alias("flights"),
+             F.sum("total_seats").cast("long").alias("total_seats"),
+             F.sum("sold_seats").cast("long").alias("sold_seats"),
+             F.sum("held_seats").cast("long").alias("held_seats"),
+             F.sum("sales_count").cast("long").alias("sales_count"),
+             F.sum("revenue_sum").cast(MONEY_SUM).alias("revenue_sum"))
+        .orderBy("origin", "destination")
+    )
+
+
+DAILY_SALES_SQL = """
+WITH s AS (SELECT CAST(created_at AT TIME ZONE 'UTC' AS DATE) AS day, count(*) AS n, sum(amount) AS a
+           FROM ticket_sales GROUP BY 1),
+r AS (SELECT CAST(created_at AT TIME ZONE 'UTC' AS DATE) AS day, count(*) AS n, sum(amount) AS a
+      FROM refunds GROUP BY 1)
+SELECT coalesce(s.day, r.day) AS day, CAST(coalesce(s.n, 0) AS BIGINT) AS sales_count,
+       CAST(coalesce(s.a, 0) AS DECIMAL(22,2)) AS sales_sum,
+       CAST(coalesce(r.n, 0) AS BIGINT) AS refund_count,
+       CAST(coalesce(r.a, 0) AS DECIMAL(22,2)) AS refund_sum,
+       CAST(coalesce(s.a, 0) - coalesce(r.a, 0) AS DECIMAL(22,2)) AS net_sum
+FROM s FULL JOIN r ON r.day = s.day ORDER BY 1
+"""
+
+ROUTE_OCCUPANCY_SQL = f"""
+WITH o AS ({FLIGHT_OCCUPANCY_SQL.replace("ORDER BY f.id", "")})
+SELECT upper(trim(f.origin)) AS origin, upper(trim(f.destination)) AS destination,
+       CAST(count(*) AS BIGINT) AS flights, CAST(sum(o.total_seats) AS BIGINT) AS total_seats,
+       CAST(sum(o.sold_seats) AS BIGINT) AS sold_seats, CAST(sum(o.held_seats) AS BIGINT) AS held_seats,
+       CAST(sum(o.sales_count) AS BIGINT) AS sales_count,
+       CAST(sum(o.revenue_sum) AS DECIMAL(22,2)) AS revenue_sum
+FROM o JOIN flights f ON f.id = o.flight_id
+WHERE upper(trim(f.origin)) <> '' AND upper(trim(f.destination)) <> ''
+GROUP BY 1, 2 ORDER BY 1, 2
+"""

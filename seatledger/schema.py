@@ -101,7 +101,3 @@ REFUND_MESSAGE = "Оформлен возврат по билету. Средс
 # Route text placed in an empty origin or destination of a newly created flight ("not given").
 UNSPECIFIED_PLACE = "Не указано"
 
-
-def ddl(table: str) -> str:
-    """The schema as a DDL string, handy for ``applyInPandas`` output schemas."""
-    return SCHEMAS[table].simpleString()[len("struct<"):-1].replace(":", " ")
