@@ -187,14 +187,20 @@ def typed_commands(requests: DataFrame, routes: Iterable[str]) -> DataFrame:
     fields: dict[str, str] = {}
     for route in routes:
         fields.update(BODY_FIELDS.get(route, {}))
+    route = F.col("route")
+    carriers = {f: [r for r in routes if f in BODY_FIELDS.get(r, {})] for f in fields}
+
+    def only_for(field: str, value: Column) -> Column:
+        # a field is typed only on the routes that carry it
+        return F.when(route.isin(carriers[field]), value)
+
     staged = requests.withColumn("_body", F.try_parse_json("body")).select(
         "*",
         F.schema_of_variant(F.col("_body")).alias("_top"),
-        *[F.expr(f"schema_of_variant(variant_get(_body, '$.{f}', 'variant'))").alias(f"_t_{f}")
-          for f, k in fields.items() if k != ANY_JSON],
-        *[_extract(f, k).alias(f"_x_{f}") for f, k in fields.items()],
+        *[only_for(f, F.expr(f"schema_of_variant(variant_get(_body, '$.{f}', 'variant'))"))
+          .alias(f"_t_{f}") for f, k in fields.items() if k != ANY_JSON],
+        *[only_for(f, _extract(f, k)).alias(f"_x_{f}") for f, k in fields.items()],
     )
-    route = F.col("route")
     reason = F.when(route.isin(BODYLESS), F.lit(None).cast("string"))
     reason = reason.when(F.col("body").isNull() | (F.col("body") == ""), F.lit("missing_body"))
     reason = reason.when(F.col("_body").isNull(), F.lit("unparseable"))
@@ -208,7 +214,6 @@ def typed_commands(requests: DataFrame, routes: Iterable[str]) -> DataFrame:
 
     typed = []
     for field, kind in fields.items():
-        carriers = [r for r in routes if field in BODY_FIELDS.get(r, {})]
         value = F.col(f"_x_{field}")
         if kind == TIME:
             value = F.try_to_timestamp(value)
@@ -216,7 +221,7 @@ def typed_commands(requests: DataFrame, routes: Iterable[str]) -> DataFrame:
         if default is not None:
             value = F.coalesce(value, default)
         typed.append(
-            F.when(route.isin(carriers) & ~F.col("malformed"), value)
+            F.when(route.isin(carriers[field]) & ~F.col("malformed"), value)
             .cast(_SPARK_TYPES[kind]).alias(field)
         )
     return checked.select(*requests.columns, "malformed", "malformed_reason", *typed)
