@@ -162,21 +162,32 @@ def load_report(t: Tables) -> DataFrame:
     return result.withColumn("rows_written", F.col("rows_read") - F.col("duplicates") - F.col("quarantined"))
 
 
+# Keys the clean tables are sorted by inside each file, so Parquet min/max
+# statistics let scans filtered on them skip row groups.
+CLUSTER_KEYS = {
+    "bookings": ["flight_id", "id"], "seat_units": ["flight_id", "id"],
+    "ticket_sales": ["booking_id"], "refunds": ["sale_id", "id"], "users": ["id"],
+    "refresh_tokens": ["token_hash"],
+}
+
+
 def load_tables(spark, source: str, target: str, fmt: str = "parquet") -> DataFrame:
     """Daily load: typed scans, row checks, quarantine, de-duplicated log, clean tables and a report.
 
-    Clean tables go to ``<target>/clean/<table>.parquet``, failing rows with
+    Clean tables go to ``<target>/clean/<table>.parquet``, sorted within
+    each file by their main lookup key (the log by route and seq), failing rows with
     their reason to ``<target>/quarantine/<table>.parquet`` and the report to
     ``<target>/load_report.parquet``.  ``target`` must be a new folder.
     """
     t = Tables(lambda name: read_table(spark, source, name, fmt))
     for table in ROW_TABLES:
         checked = t.get(table).withColumn("_reason", first_failure(table))
-        checked.filter(F.col("_reason").isNull()).drop("_reason").write.mode("errorifexists") \
+        clean = checked.filter(F.col("_reason").isNull()).drop("_reason")
+        clean.sortWithinPartitions(*CLUSTER_KEYS.get(table, ["id"])).write.mode("errorifexists") \
             .parquet(table_path(f"{target}/clean", table))
         checked.filter(F.col("_reason").isNotNull()).withColumnRenamed("_reason", "reason") \
             .write.mode("errorifexists").parquet(table_path(f"{target}/quarantine", table))
-    C.request_rows(t.api_requests).write.mode("errorifexists").parquet(
+    C.request_rows(t.api_requests).sortWithinPartitions("route", "seq").write.mode("errorifexists").parquet(
         table_path(f"{target}/clean", "api_requests"))
     report = load_report(t)
     report.write.mode("errorifexists").parquet(f"{target}/load_report.parquet")
