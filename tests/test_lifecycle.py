@@ -71,3 +71,26 @@ def test_ticket_log_equals_sequential_replay(spark, scale):
            for seq in sorted(got)
            if any(got[seq][c] != expected[seq].get(c) for c in columns)]
     assert not bad, f"{len(bad)} differ, first: {bad[:5]}"
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_ticket_log_tables_equal_sequential_replay(spark, scale):
+    from decimal import Decimal
+
+    from seatledger.plans import ticket_log
+    path = data_dir(scale)
+    t = load_tables(spark, path)
+    _, state = S.replay(python_tables(path), typed(t, ticket_log.ROUTES), cart_stride=True)
+    change = ticket_log.apply_ticket_log(t)
+    got = change.tables
+    assert {r["flight_id"]: r["available_seats"] for r in got.seats.collect()} == \
+        {f: c["available_seats"] for f, c in state.seats.items()}
+    assert {(r["flight_id"], r["seat_no"]): (r["status"], r["booking_id"]) for r in got.seat_units.collect()} == \
+        {(u["flight_id"], u["seat_no"]): (u["status"], u["booking_id"]) for u in state.units.values()}
+    assert sorted(r["id"] for r in got.bookings.collect()) == sorted(state.bookings)
+    assert {(r["id"], r["booking_id"], r["amount"]) for r in got.ticket_sales.collect()} == \
+        {(i, s["booking_id"], Decimal(s["amount"])) for i, s in state.sales.items()}
+    refunded = {}
+    for r in got.refunds.collect():
+        refunded[r["sale_id"]] = refunded.get(r["sale_id"], 0) + S.cents(r["amount"])
+    assert refunded == {k: v for k, v in state.refunded.items()}
