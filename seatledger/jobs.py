@@ -386,3 +386,7 @@ def daily_sales(spark: SparkSession, path: str) -> DataFrame:
 
 def route_occupancy(spark: SparkSession, path: str) -> DataFrame:
     return reports.route_occupancy(load_tables(spark, path))
+
+
+def refund_rate_by_airline(spark: SparkSession, path: str) -> DataFrame:
+    return reports.refund_rate_by_airline(load_tables(spark, path))

@@ -266,3 +266,53 @@ FROM o JOIN flights f ON f.id = o.flight_id
 WHERE upper(trim(f.origin)) <> '' AND upper(trim(f.destination)) <> ''
 GROUP BY 1, 2 ORDER BY 1, 2
 """
+
+
+def refund_rate_by_airline(t: Tables) -> DataFrame:
+    """Per airline code and month of sale: sales, how many were refunded, and the refunded share.
+
+    A cohort view: every refund counts against the month its sale was made,
+    so a month's figures settle as its refunds come in.  Refunds are summed
+    per sale first, so a sale with several refunds counts once.
+    """
+    per_sale = t.refunds.groupBy("sale_id").agg(F.sum("amount").alias("_refunded"))
+    bookings = t.bookings.select(F.col("id").alias("booking_id"), "flight_id")
+    flights = t.flights.select(F.col("id").alias("flight_id"), "airline_id")
+    airlines = t.airlines.select(F.col("id").alias("airline_id"), F.col("code").alias("airline_code"))
+    sales = (
+        t.ticket_sales.select(F.col("id").alias("sale_id"), "booking_id", "amount",
+                              F.trunc(F.to_date("created_at"), "month").alias("month"))
+        .join(per_sale, "sale_id", "left")
+        .join(bookings, "booking_id", "inner").join(flights, "flight_id", "inner")
+        .join(airlines, "airline_id", "inner")
+    )
+    rates = sales.groupBy("airline_code", "month").agg(
+        F.count(F.lit(1)).alias("sales_count"),
+        F.count("_refunded").alias("refunded_sales"),
+        F.sum("amount").cast(MONEY_SUM).alias("sales_sum"),
+        F.coalesce(F.sum("_refunded"), _zero_money()).cast(MONEY_SUM).alias("refunded_sum"))
+    return rates.select(
+        "airline_code", "month", "sales_count", "refunded_sales", "sales_sum", "refunded_sum",
+        (F.col("refunded_sales") / F.col("sales_count")).alias("refunded_share"),
+        F.when(F.col("sales_sum") > 0, (F.col("refunded_sum") / F.col("sales_sum")).cast("double"))
+        .alias("revenue_refunded_share"),
+    ).orderBy("airline_code", "month")
+
+
+REFUND_RATE_BY_AIRLINE_SQL = """
+WITH r AS (SELECT sale_id, sum(amount) AS refunded FROM refunds GROUP BY sale_id),
+s AS (
+  SELECT a.code AS airline_code, CAST(date_trunc('month', s.created_at AT TIME ZONE 'UTC') AS DATE) AS month,
+         s.amount, r.refunded
+  FROM ticket_sales s LEFT JOIN r ON r.sale_id = s.id
+  JOIN bookings b ON b.id = s.booking_id JOIN flights f ON f.id = b.flight_id
+  JOIN airlines a ON a.id = f.airline_id)
+SELECT airline_code, month, CAST(count(*) AS BIGINT) AS sales_count,
+       CAST(count(refunded) AS BIGINT) AS refunded_sales,
+       CAST(sum(amount) AS DECIMAL(22,2)) AS sales_sum,
+       CAST(coalesce(sum(refunded), 0) AS DECIMAL(22,2)) AS refunded_sum,
+       count(refunded) / count(*) AS refunded_share,
+       CASE WHEN sum(amount) > 0 THEN CAST(coalesce(sum(refunded), 0) AS DOUBLE) / CAST(sum(amount) AS DOUBLE) END
+         AS revenue_refunded_share
+FROM s GROUP BY 1, 2 ORDER BY 1, 2
+"""

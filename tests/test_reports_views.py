@@ -21,6 +21,7 @@ CASES = [
     ("latest_refund", R.latest_refund, R.LATEST_REFUND_SQL, False),
     ("daily_sales", R.daily_sales, R.DAILY_SALES_SQL, True),
     ("route_occupancy", R.route_occupancy, R.ROUTE_OCCUPANCY_SQL, True),
+    ("refund_rate_by_airline", R.refund_rate_by_airline, R.REFUND_RATE_BY_AIRLINE_SQL, True),
     ("list_airlines", V.list_airlines, V.LIST_AIRLINES_SQL, True),
     ("list_tariffs", V.list_tariffs, V.LIST_TARIFFS_SQL, True),
     ("list_passengers", V.list_passengers, V.LIST_PASSENGERS_SQL, True),
