@@ -72,3 +72,13 @@ def within_range(df: DataFrame, start=None, end=None, column: str = "created_at"
     if hi is not None:
         df = df.filter(F.col(column) <= F.lit(hi))
     return df
+
+
+def utc_wall_clock(ts: Column) -> Column:
+    """The timestamp shifted so that formatting or truncating it shows UTC, whatever the session zone."""
+    return F.to_utc_timestamp(ts, F.current_timezone())
+
+
+def utc_date(ts: Column) -> Column:
+    """The UTC calendar date of an instant."""
+    return F.to_date(utc_wall_clock(ts))

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seatledger.functions.timerange import parse_bound, rfc3339
+from seatledger.functions.timerange import parse_bound, rfc3339, utc_wall_clock
 from seatledger.operators.ids import assign_ids, high_water
 from seatledger.plans import reports as R
 from seatledger.plans.lifecycle import _first_reason
@@ -29,7 +29,7 @@ def rfc3339_text(ts: Column) -> Column:
     micros = F.unix_micros(ts) % F.lit(1_000_000)
     fraction = F.regexp_replace(F.lpad(micros.cast("string"), 6, "0"), "0+$", "")
     return F.when(ts.isNull(), F.lit(None).cast("string")).otherwise(F.concat(
-        F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ss"),
+        F.date_format(utc_wall_clock(ts), "yyyy-MM-dd'T'HH:mm:ss"),
         F.when(micros == 0, F.lit("")).otherwise(F.concat(F.lit("."), fraction)),
         F.lit("Z")))
 

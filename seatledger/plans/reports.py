@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seatledger.functions.timerange import within_range
+from seatledger.functions.timerange import utc_date, within_range
 from seatledger.schema import MONEY_SUM
 from seatledger.tables import Tables
 
@@ -199,9 +199,9 @@ def daily_sales(t: Tables) -> DataFrame:
     Sales count on the day they were made and refunds on the day they were
     made, so a refund of an old sale lowers the net of its own day.
     """
-    sales = t.ticket_sales.groupBy(F.to_date("created_at").alias("day")).agg(
+    sales = t.ticket_sales.groupBy(utc_date(F.col("created_at")).alias("day")).agg(
         F.count(F.lit(1)).alias("sales_count"), F.sum("amount").cast(MONEY_SUM).alias("sales_sum"))
-    refunds = t.refunds.groupBy(F.to_date("created_at").alias("day")).agg(
+    refunds = t.refunds.groupBy(utc_date(F.col("created_at")).alias("day")).agg(
         F.count(F.lit(1)).alias("refund_count"), F.sum("amount").cast(MONEY_SUM).alias("refund_sum"))
     zero = F.lit(0).cast("long")
     return (
@@ -281,7 +281,7 @@ def refund_rate_by_airline(t: Tables) -> DataFrame:
     airlines = t.airlines.select(F.col("id").alias("airline_id"), F.col("code").alias("airline_code"))
     sales = (
         t.ticket_sales.select(F.col("id").alias("sale_id"), "booking_id", "amount",
-                              F.trunc(F.to_date("created_at"), "month").alias("month"))
+                              F.trunc(utc_date(F.col("created_at")), "month").alias("month"))
         .join(per_sale, "sale_id", "left")
         .join(bookings, "booking_id", "inner").join(flights, "flight_id", "inner")
         .join(airlines, "airline_id", "inner")
