@@ -22,13 +22,13 @@ Rejection reasons are listed in the order they are checked.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from seatledger.operators.folds import REFUND_FOLD_SCHEMA, fold_refunds
 from seatledger.operators.ids import assign_ids
-from seatledger.operators.ranking import rank_within, running_count
+from seatledger.operators.ranking import running_count
 from seatledger.plans.inventory import missing_units, raise_counters
 from seatledger.plans.views import derive_notifications, free_units
 from seatledger.schema import MONEY
@@ -140,8 +140,10 @@ def allocate(t: Tables, requests: DataFrame, repair: bool = False) -> Change:
         (~F.col("passenger_known"), "unknown_passenger"),
     )).withColumn("_j", j)
 
-    units = free.withColumn("_kind", F.lit("stored"))
-    units = rank_within(units, ["flight_id"], "unit_id", "_k")
+    # A flight's units are bounded by its seats, so one window per flight is safe here;
+    # only the requests of a flight can be many, and those use the two-level count.
+    units = free.withColumn("_kind", F.lit("stored")).withColumn(
+        "_k", F.row_number().over(Window.partitionBy("flight_id").orderBy("unit_id")).cast("long"))
     if repair:
         triggered = (
             pool.filter((F.col("_j") >= F.col("_u")) & (c > u))
@@ -149,7 +151,8 @@ def allocate(t: Tables, requests: DataFrame, repair: bool = False) -> Change:
         )
         new_units = extra.join(triggered, "flight_id", "inner").withColumn(
             "created_at", F.col("_repair_ts")).drop("_repair_ts")
-        supply_new = rank_within(new_units, ["flight_id"], "seat_number", "_nth") \
+        supply_new = new_units.withColumn(
+            "_nth", F.row_number().over(Window.partitionBy("flight_id").orderBy("seat_number"))) \
             .join(free_count, "flight_id", "left").select(
                 F.col("id").alias("unit_id"), "flight_id", "seat_no", F.lit("repaired").alias("_kind"),
                 (F.coalesce("_u", F.lit(0)) + F.col("_nth")).cast("long").alias("_k"))
