@@ -99,12 +99,15 @@ def link_passengers_for(t: Tables, user_ids: DataFrame, as_of: Column | None = N
 def allocate(t: Tables, requests: DataFrame, repair: bool = False) -> Change:
     """Seat allocation for requests with ``seq, ts, flight_id, passenger_id, passenger_known, pre_reason``.
 
-    ``pre_reason`` carries rejections decided before the counter is read.  The
+    The requests are materialized once, since the running count and the
+    rejected branch both read them.  ``pre_reason`` carries rejections decided
+    before the counter is read.  The
     remaining checks are, in order: ``no_counter``, ``sold_out`` (the counter
     has no seat left), ``no_unit`` (no free unit) and ``unknown_passenger``.
     With ``repair`` a flight whose counter still has seats but whose free units
     run out first gets its missing units, as the customer path does.
     """
+    requests = materialize(requests)
     counters = t.seats.select("flight_id", F.col("available_seats").alias("_c"),
                               F.col("total_seats").alias("_total"))
     free = free_units(t).select(F.col("id").alias("unit_id"), "flight_id", "seat_no")
@@ -246,7 +249,7 @@ def book_for_customers(t: Tables, cmds: DataFrame | None = None) -> Change:
                 (F.col("flight_id") <= 0, "invalid"),
             ).alias("pre_reason"))
     )
-    change = allocate(t2, materialize(req), repair=True)
+    change = allocate(t2, req, repair=True)
     return Change(change.outcomes, change.tables,
                   ("bookings", "seat_units", "seats", "passengers", "users"))
 
