@@ -515,7 +515,7 @@ def refund_batch(t: Tables, cmds: DataFrame) -> Change:
                      | (F.col("actor_passenger_id") != F.col("_owner"))), "not_owner"),
         (customer & F.col("_done"), "flight_completed"),
     )
-    requests = x.select("seq", "ts", "sale_id", "amount", pre.alias("pre_reason"))
+    requests = materialize(x.select("seq", "ts", "sale_id", "amount", pre.alias("pre_reason")))
     decided = materialize(assign_ids(decide_refunds(t, requests), t.refunds, out="_refund_id"))
     accepted = decided.filter(F.col("reason").isNull())
     new_refunds = accepted.select(F.col("_refund_id").alias("id"), "sale_id", "amount",
