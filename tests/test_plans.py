@@ -8,7 +8,7 @@ import io
 import pytest
 
 from seatledger.plans import reports, views
-from seatledger.plans import lifecycle
+from seatledger.sources import commands as C
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas",
                 "PythonMapInArrow")
@@ -40,7 +40,8 @@ def test_range_filter_and_columns_reach_the_scan(tables):
 
 
 def test_route_filter_reaches_the_log_scan(tables):
-    text = plan(lifecycle.allocate_seats(tables).outcomes)
+    # the batches materialize their typed commands first; that read is where the filter lands
+    text = plan(C.commands(tables.api_requests, [C.BOOK]))
     assert "EqualTo(route,POST /api/bookings)" in text or "In(route, [POST /api/bookings])" in text
 
 
