@@ -272,7 +272,7 @@ def _pay_lines(t: Tables, lines: DataFrame) -> DataFrame:
         .select("booking_id", "_owner", "_price", F.lit(True).alias("_found"))
     )
     paid = t.ticket_sales.select("booking_id").distinct().withColumn("_paid", F.lit(True))
-    x = (
+    x = materialize(
         lines.join(priced, "booking_id", "left")
         .join(paid, "booking_id", "left")
         .withColumn("_stage", _first_reason(
@@ -390,7 +390,7 @@ def cancel_bookings(t: Tables, cmds: DataFrame | None = None) -> Change:
     owners = t.bookings.select("id", F.col("id").alias("booking_id"),
                                F.col("passenger_id").alias("_owner"), "flight_id")
     paid = t.ticket_sales.select("booking_id").distinct().withColumn("_paid", F.lit(True))
-    x = (
+    x = materialize(
         lines.join(owners.drop("id"), "booking_id", "left")
         .join(paid, "booking_id", "left")
         .withColumn("_stage", _first_reason(
