@@ -1,0 +1,38 @@
+"""Connected components of a graph given as a table of edges."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from seatledger.session import materialize
+
+
+def _star(edges: DataFrame) -> DataFrame:
+    """Hang every neighbour of a node on the smallest node around it."""
+    least = edges.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"))
+    hung = edges.join(least, "a")
+    return hung.select(F.col("b").alias("a"), F.col("least").alias("b")).unionByName(
+        least.select("a", F.col("least").alias("b"))).filter("a > b").distinct()
+
+
+def components(edges: DataFrame) -> DataFrame:
+    """``node, component`` for every node of ``edges`` (a, b); a component is named by its smallest node.
+
+    Large and small stars alternate: first each node's larger neighbours, then
+    its smaller ones, are hung on the smallest node around.  Edges never
+    increase, and after about log(n) rounds every component is one star.
+    """
+    state = materialize(edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+                        .filter("a > b").distinct())
+    mark = None
+    while True:
+        both = state.unionByName(state.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"))
+        large = both.filter("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
+        state = materialize(_star(large))
+        found = state.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if found == mark:
+            return state.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
+                state.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())
+        mark = found
