@@ -47,7 +47,7 @@ def by_bucket(keys: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
     return np.append(edges[present], len(keys)), present
 
 
-def in_blocks(docs: DataFrame, block_bytes: int = 8 << 20) -> tuple[DataFrame, int]:
+def in_blocks(docs: DataFrame, block_bytes: int = 4 << 20) -> tuple[DataFrame, int]:
     """``doc_id, text, block`` with about ``block_bytes`` of text in each block, and the number of blocks."""
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = max(1, -(-total // block_bytes))
@@ -85,7 +85,7 @@ def recurring_keys(texts: DataFrame, buckets: int,
         parts = [unpack(k) for k in bucket["keys"].to_pylist()]
         every = np.sort(np.concatenate(parts))
         again = np.unique(every[1:][every[1:] == every[:-1]])
-        found = [np.unique(p[np.isin(p, again)]) for p in parts]
+        found = [np.unique(p[among(p, again)]) for p in parts]
         return pa.table({"block": bucket["block"], "keys": pa.array([pack(f) for f in found], pa.binary())})
 
     return (texts.groupBy("block").applyInArrow(sent, "bucket bigint, block int, keys binary")

@@ -51,7 +51,9 @@ def runs(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nda
         for at in range(0, len(text) - LENGTH + 1, SLICE):
             keys = window_keys(data[at:at + SLICE + LENGTH - 1])
             first = np.append(0, np.flatnonzero(keys[1:] != keys[:-1]) + 1)
-            found.append((np.full(len(first), index), first + at, np.append(first[1:], len(keys)) - 1 + at, keys[first]))
+            # Smallest hashes are small numbers: spread them again, or they would fill one bucket.
+            spread = keys[first] * np.uint64(0x9E3779B97F4B) & np.uint64((1 << KEY_BITS) - 1)
+            found.append((np.full(len(first), index), first + at, np.append(first[1:], len(keys)) - 1 + at, spread))
     if not found:
         none = np.zeros(0, dtype=np.int64)
         return none, none, none, none.astype(np.uint64)
@@ -65,8 +67,8 @@ def keys_by_document(ids: np.ndarray, texts: list[bytes]) -> list[np.ndarray]:
     return [np.unique(part) for part in np.split(keys, edges[1:])]
 
 
-def repeated(pieces: list[bytes], owners: np.ndarray) -> list[np.ndarray]:
-    """For each piece, a mask of its strings that also lie in a piece with a smaller owner."""
+def repeated(pieces: list[bytes], owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Ranges of the strings that also lie in a piece with a smaller owner: piece, and first and last start in it."""
     sizes = np.array([len(p) for p in pieces])
     starts = np.cumsum(sizes) - sizes
     text = np.frombuffer(b"".join(pieces) + bytes(LENGTH + 8), dtype=np.uint8)
@@ -79,7 +81,10 @@ def repeated(pieces: list[bytes], owners: np.ndarray) -> list[np.ndarray]:
     least = np.repeat(np.minimum.reduceat(owner, first), np.diff(np.append(first, len(order))))
     mask = np.zeros(len(text), dtype=bool)
     mask[order[least < owner]] = True
-    return [mask[a:a + n - LENGTH + 1] for a, n in zip(starts, sizes)]
+    # Pieces end with LENGTH - 1 positions where no string starts, so no range crosses their borders.
+    found = ranges(mask)
+    piece = np.searchsorted(starts, found[:, 0], side="right") - 1
+    return piece, found - starts[piece, None]
 
 
 def ranges(mask: np.ndarray) -> np.ndarray:
@@ -95,7 +100,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
 
     def candidates(block: pa.Table, keys: pa.Table) -> pa.Table:
         """Runs with recurring keys, for their buckets: distinct pieces, and where each occurs."""
-        rows = {name: [] for name in ("bucket", "block", "pieces", "sizes", "piece", "index", "doc_id", "start")}
+        rows = {name: [] for name in candidate_schema.names}
         if block.num_rows and keys.num_rows:
             ids, data = ordered(block)
             owner, first, last, key = runs(data)
@@ -106,9 +111,10 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
                 part, known = hit[a:b], {}
                 piece = [known.setdefault(data[i][s:e + LENGTH], len(known)) for i, s, e in zip(
                     owner[part].tolist(), first[part].tolist(), last[part].tolist())]
-                for name, value in (("bucket", bucket), ("block", block["block"][0].as_py()), ("pieces", b"".join(known)),
-                                    ("sizes", [len(k) for k in known]), ("piece", piece), ("index", owner[part]),
-                                    ("doc_id", ids[owner[part]]), ("start", first[part])):
+                places = np.stack((piece, owner[part], first[part]), axis=1)
+                for name, value in zip(rows, (
+                        bucket, block["block"][0].as_py(), b"".join(known), np.array([len(k) for k in known], "<i4").tobytes(),
+                        places.astype("<i4").tobytes(), ids[owner[part]].tobytes())):
                     rows[name].append(value)
         return pa.table(rows, schema=candidate_schema)
 
@@ -116,27 +122,28 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
         """Ranges of repeated strings in each block's documents: index, first and last start."""
         known: dict[bytes, int] = {}
         held = []
-        for row in bucket.to_pylist():
-            edges = np.cumsum([0, *row["sizes"]]).tolist()
-            own = np.array([known.setdefault(row["pieces"][a:b], len(known)) for a, b in zip(edges, edges[1:])])
-            held.append((own[row["piece"]], np.array(row["index"]), np.array(row["doc_id"]), np.array(row["start"])))
+        for text, sizes, places, ids in zip(*(bucket[c].to_pylist() for c in ("pieces", "sizes", "places", "ids"))):
+            edges = np.cumsum(np.append(0, np.frombuffer(sizes, "<i4"))).tolist()
+            own = np.array([known.setdefault(text[a:b], len(known)) for a, b in zip(edges, edges[1:])])
+            piece, index, start = np.frombuffer(places, "<i4").reshape(-1, 3).T
+            held.append((own[piece], index, np.frombuffer(ids, "<i8"), start))
         pieces = list(known)
-        piece, index, doc_id, start = (np.concatenate(part) for part in zip(*held))
         owners = np.full(len(pieces), np.iinfo(np.int64).max)
-        np.minimum.at(owners, piece, doc_id)
-        masks = [ranges(mask) for mask in repeated(pieces, owners)]
+        for own, _, ids, _ in held:
+            np.minimum.at(owners, own, ids)
+        within, found = repeated(pieces, owners)
+        edges = np.searchsorted(within, np.arange(len(pieces) + 1))
         spans = np.array([len(p) - LENGTH for p in pieces])
-        later = doc_id > owners[piece]
-        out, at = [], 0
-        for block, (own, *_) in zip(bucket["block"].to_pylist(), held):
-            part = np.arange(at, at + len(own))
-            at += len(own)
-            whole, other = part[later[part]], part[~later[part]]
-            found = [np.stack((index[whole], start[whole], start[whole] + spans[piece[whole]]), axis=1)]
-            for i in other:
-                if len(masks[piece[i]]):
-                    found.append(np.insert(masks[piece[i]] + start[i], 0, index[i], axis=1))
-            out.append({"block": block, "ranges": np.concatenate(found).astype("<i4").tobytes()})
+        out = []
+        for block, (own, index, ids, start) in zip(bucket["block"].to_pylist(), held):
+            # A later document loses all of a piece; the owner what an even earlier one has in another piece.
+            later = ids > owners[own]
+            whole = np.stack((index, start, start + spans[own]), axis=1)[later]
+            own, index, start = own[~later], index[~later], start[~later]
+            counts = edges[own + 1] - edges[own]
+            which = np.repeat(edges[own] - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+            part = np.column_stack((np.repeat(index, counts), found[which] + np.repeat(start, counts)[:, None]))
+            out.append({"block": block, "ranges": np.concatenate((whole, part)).astype("<i4").tobytes()})
         return pa.Table.from_pylist(out, schema=pa.schema([("block", pa.int32()), ("ranges", pa.binary())]))
 
     def cleaned(block: pa.Table, found: pa.Table) -> pa.Table:
@@ -157,15 +164,13 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
                     rows[name].append(value)
         return pa.table(rows, schema=cleaned_schema)
 
-    ints, longs = pa.list_(pa.int32()), pa.list_(pa.int64())
-    candidate_schema = pa.schema([("bucket", pa.int64()), ("block", pa.int32()), ("pieces", pa.binary()), ("sizes", ints),
-                                  ("piece", ints), ("index", ints), ("doc_id", longs), ("start", ints)])
+    candidate_schema = pa.schema([("bucket", pa.int64()), ("block", pa.int32()), ("pieces", pa.binary()),
+                                  ("sizes", pa.binary()), ("places", pa.binary()), ("ids", pa.binary())])
     cleaned_schema = pa.schema([("doc_id", pa.int64()), ("n_bytes", pa.int64()), ("n_removed", pa.int64()),
                                 ("n_spans", pa.int64()), ("kept", pa.binary())])
     found = (
         texts.groupBy("block").cogroup(recurring.groupBy("block")).applyInArrow(
-            candidates, "bucket bigint, block int, pieces binary, sizes array<int>, piece array<int>, "
-                        "index array<int>, doc_id array<bigint>, start array<int>")
+            candidates, "bucket bigint, block int, pieces binary, sizes binary, places binary, ids binary")
         .groupBy("bucket").applyInArrow(compared, "block int, ranges binary")
     )
     return texts.groupBy("block").cogroup(found.groupBy("block")).applyInArrow(

@@ -23,9 +23,8 @@ def words(text: np.ndarray, order: str = ">u8") -> np.ndarray:
 def falling(text: np.ndarray) -> np.ndarray:
     """True where a suffix is larger than its successor; the last one is."""
     step = np.flatnonzero(text[:-1] != text[1:])
-    next_step = np.searchsorted(step, np.arange(len(text)))
     falls = np.append(text[step] > text[step + 1], True)
-    return falls[next_step]
+    return np.repeat(falls, np.diff(np.concatenate(([-1], step, [len(text) - 1]))))
 
 
 def direct_sort(text: np.ndarray, starts: np.ndarray, depth: int) -> np.ndarray:
@@ -58,10 +57,10 @@ def suffix_order(text: np.ndarray, wanted: np.ndarray, depth: int) -> np.ndarray
     rising = np.flatnonzero(~falls)
     last = np.flatnonzero(wanted & falls & ~np.append(wanted[1:], False))
     stop = np.append(rising, len(text) - 1)[np.searchsorted(rising, last)]
-    reach = np.zeros(len(text) + 1, dtype=np.int64)
+    reach = np.zeros(len(text) + 1, dtype=np.int8)
     np.add.at(reach, last, 1)
     np.add.at(reach, stop + 1, -1)
-    needed = wanted | (np.cumsum(reach[:-1]) > 0)
+    needed = wanted | (np.cumsum(reach[:-1], dtype=np.int8) > 0)
     direct = direct_sort(text, np.flatnonzero(needed & ~falls), depth)
     edges = np.searchsorted(text[direct], np.arange(257))
     waiting: list[list[np.ndarray]] = [[] for _ in range(256)]

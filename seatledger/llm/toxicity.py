@@ -67,8 +67,8 @@ class Voters:
         return sorted({i for _, i in self.words.iter(line)} | {i for i, p in self.patterns if p.search(text)})
 
 
-def mine_stems(sample: DataFrame, shortest: int = 3, longest: int = 9, evidence: float = 16.0,
-               most_clean: float = 0.02, most: int = 20_000) -> list[str]:
+def mine_stems(sample: DataFrame, shortest: int = 3, longest: int = 9, evidence: float = 12.0,
+               most_clean: float = 0.1, most: int = 20_000) -> list[str]:
     """Word beginnings that mark toxic rows of ``sample`` (text, toxic): the shortest that does, of each.
 
     ``evidence`` is the least surprise, in nats, that a stem's rows are toxic if
