@@ -57,10 +57,10 @@ def suffix_order(text: np.ndarray, wanted: np.ndarray, depth: int) -> np.ndarray
     rising = np.flatnonzero(~falls)
     last = np.flatnonzero(wanted & falls & ~np.append(wanted[1:], False))
     stop = np.append(rising, len(text) - 1)[np.searchsorted(rising, last)]
-    reach = np.zeros(len(text) + 1, dtype=np.int8)
+    reach = np.zeros(len(text) + 1, dtype=np.int32)
     np.add.at(reach, last, 1)
     np.add.at(reach, stop + 1, -1)
-    needed = wanted | (np.cumsum(reach[:-1], dtype=np.int8) > 0)
+    needed = wanted | (np.cumsum(reach[:-1], dtype=np.int32) > 0)
     direct = direct_sort(text, np.flatnonzero(needed & ~falls), depth)
     edges = np.searchsorted(text[direct], np.arange(257))
     waiting: list[list[np.ndarray]] = [[] for _ in range(256)]

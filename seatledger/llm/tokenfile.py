@@ -35,6 +35,13 @@ WIDTH = 4
 SEPARATORS = "\x1c\x1d\x1e\x1f"
 
 
+def byte_letters() -> list[str]:
+    """The character by which a byte-level vocabulary spells each byte: itself if printable, else one from 256 on."""
+    printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    others = (chr(256 + i) for i in range(256))
+    return [chr(b) if b in printable else next(others) for b in range(256)]
+
+
 class WordIds(dict):
     """Ids of white-space separated words as bytes of 32-bit integers, each word encoded once.
 
@@ -48,7 +55,7 @@ class WordIds(dict):
         super().__init__()
         self.tokenizer, self.most = Tokenizer.from_file(vocabulary), most
         self.tokenizer.encode_special_tokens = True
-        self.model = self.tokenizer.model
+        self.model, self.letters = self.tokenizer.model, byte_letters()
 
     def encode(self, text: str) -> bytes:
         if any(c in text for c in SEPARATORS):
@@ -64,10 +71,10 @@ class WordIds(dict):
         last = word[-1]
         if last in ".," and word[:-1].isalpha():
             ids = self[word[:-1]] + self[last]
-        elif word.isascii() and word.isalpha():
-            # Only lower-casing applies to plain letters: the model can take them directly.
-            ids = self[word.lower()] if not word.islower() else np.array(
-                [t.id for t in self.model.tokenize(word)], dtype="<u4").tobytes()
+        elif word.isalpha() and (plain := self.tokenizer.normalizer.normalize_str(word)).isalpha():
+            # A word of letters only is one piece, which the model can take directly.
+            ids = self[plain] if plain != word else np.array([t.id for t in self.model.tokenize(
+                "".join(map(self.letters.__getitem__, word.encode())))], dtype="<u4").tobytes()
         else:
             ids = self.library(word)
         self[word] = ids
@@ -154,5 +161,6 @@ def read_tokens(spark: SparkSession, folder: str) -> DataFrame:
                     ["part", "doc_id", "_within", "n_tokens", "ids"])
 
     found = stored.mapInArrow(documents, "part int, doc_id bigint, _within bigint, n_tokens bigint, ids binary")
-    return found.join(starts, "part").select(
+    # One row for each task that wrote, so it is small whatever the corpus holds.
+    return found.join(F.broadcast(starts), "part").select(
         "doc_id", (F.col("_start") + F.col("_within")).alias("start"), "n_tokens", "ids")
