@@ -131,7 +131,9 @@ def fit(docs: DataFrame, labels: DataFrame, most_rows: int = 20_000) -> Classifi
         F.coalesce("text", F.lit("")).alias("text"), "toxic"))
     stems = sorted({*INSULTS, *mine_stems(sample)})
     fired = _fired(F.col("text"), stems, list(enumerate(PATTERNS.values(), len(stems))))
-    rows = sample.select("toxic", fired.alias("fired")).orderBy("toxic", "fired").toPandas()
+    rows = sample.select("toxic", fired.alias("fired")).toPandas()
+    # Sums of floats depend on order: sort, so that training again gives the same weights.
+    rows = rows.iloc[sorted(range(len(rows)), key=lambda i: (rows["toxic"][i], list(rows["fired"][i])))]
     votes = np.zeros((len(rows), len(stems) + len(PATTERNS)), dtype=np.float32)
     for row, which in zip(votes, rows["fired"]):
         row[np.asarray(which, dtype=np.int64)] = 1
