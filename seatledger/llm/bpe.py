@@ -36,6 +36,7 @@ SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: The pattern with letters, numbers and signs taken together: no piece crosses these cuts.
 CHUNK = re.compile(f" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
 LONG = 256
+DECODED_AT_ONCE = 250_000
 
 ENCODE_SQL = """
 WITH RECURSIVE tokens(piece, pos, stop, id, done) AS (
@@ -71,7 +72,7 @@ def read_ranks(path: str) -> dict[bytes, int]:
 class Codec:
     """One vocabulary with its merge table, open in a DuckDB connection."""
 
-    def __init__(self, path: str, most: int = 1_000_000):
+    def __init__(self, path: str, most: int = 600_000):
         import duckdb
         import regex
 
@@ -82,7 +83,7 @@ class Codec:
                   for i in range(1, len(token)) if token[:i] in self.ranks and token[i:] in self.ranks]
         pair, merged = np.array(merges, dtype=np.int64).reshape(-1, 2).T
         singles = [(token[0], rank) for token, rank in self.ranks.items() if len(token) == 1]
-        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "400MB"})
+        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "200MB"})
         self._table("merges", pair=np.ascontiguousarray(pair), merged=np.ascontiguousarray(merged))
         self._table("single", byte=np.array([s[0] for s in singles], dtype=np.uint8),
                     id=np.array([s[1] for s in singles], dtype=np.int64))
@@ -106,7 +107,7 @@ class Codec:
             self.known[chunk] = b"".join(map(self.known.__getitem__, pieces))
         return [b"".join(map(self.known.__getitem__, chunks)) for chunks in cut_texts]
 
-    def _learn(self, pieces: list[str], at_once: int = 50_000) -> None:
+    def _learn(self, pieces: list[str], at_once: int = 40_000) -> None:
         """Encode pieces that are not known yet."""
         coded = [p.encode() for p in pieces]
         for piece, data in zip(pieces, coded):
@@ -154,7 +155,7 @@ def encode(docs: DataFrame, vocabulary: str, column: str = "text", out: str = "i
     kept = [c for c in docs.columns if c not in (column, out)]
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in cut(batches, column):
+        for batch in cut(batches, column, 3 << 20):
             ids = int_lists(codec(vocabulary).encode(batch[column].to_pylist()))
             yield pa.RecordBatch.from_arrays([*(batch[c] for c in kept), ids], [*kept, out])
 
@@ -168,8 +169,10 @@ def decode(docs: DataFrame, vocabulary: str, column: str = "ids", out: str = "de
 
     def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, batch.num_rows, 512):
-                part = batch.slice(start, 512)
+            sizes = np.diff(batch[column].offsets.to_numpy()).cumsum() // DECODED_AT_ONCE
+            edges = [0, *(np.flatnonzero(np.diff(sizes)) + 1).tolist(), batch.num_rows]
+            for start, end in zip(edges, edges[1:]):
+                part = batch.slice(start, end - start)
                 ids = part[column]
                 sizes = np.diff(ids.offsets.to_numpy())
                 found = codec(vocabulary).decode(ids.flatten().to_numpy(zero_copy_only=False), sizes)
