@@ -12,10 +12,15 @@ from pyspark.sql import functions as F
 
 from seatledger.plans import (exports, identity, inventory, lifecycle, maintenance, quality,
                               reports, requests, ticket_log, views)
-from seatledger.session import scratch_folder
+from seatledger.session import materialize, scratch_folder
 from seatledger.sources import commands, parquet
 from seatledger.streaming import feeds
-from seatledger.tables import load_tables
+from seatledger.tables import Change, load_tables
+
+
+def _stored(spark: SparkSession, change: Change) -> DataFrame:
+    """Write what a batch decided and changed to a new folder, and return its outcomes from there."""
+    return exports.store_change(spark, change, scratch_folder(spark, "batch"))
 
 
 # ------------------------------------------------------------------ reports
@@ -161,7 +166,9 @@ def first_free_seats(spark: SparkSession, path: str) -> DataFrame:
 # ------------------------------------------------------------------ requests
 
 def read_commands(spark: SparkSession, path: str) -> DataFrame:
-    return commands.read_commands(load_tables(spark, path).api_requests)
+    typed = materialize(commands.typed_log(load_tables(spark, path).api_requests))
+    commands.write_commands(typed, scratch_folder(spark, "commands"))
+    return commands.lifecycle_fields(typed)
 
 
 # ------------------------------------------------------------------ inventory
@@ -171,7 +178,7 @@ def generate_seat_units(spark: SparkSession, path: str) -> DataFrame:
 
 
 def repair_inventory(spark: SparkSession, path: str) -> DataFrame:
-    return inventory.repair_inventory(load_tables(spark, path)).outcomes
+    return _stored(spark, inventory.repair_inventory(load_tables(spark, path)))
 
 
 def reconcile_seat_counters(spark: SparkSession, path: str) -> DataFrame:
@@ -183,11 +190,11 @@ def sync_sold_status(spark: SparkSession, path: str) -> DataFrame:
 
 
 def release_refunded_seats(spark: SparkSession, path: str) -> DataFrame:
-    return inventory.release_refunded_seats(load_tables(spark, path)).outcomes
+    return _stored(spark, inventory.release_refunded_seats(load_tables(spark, path)))
 
 
 def assign_missing_seats(spark: SparkSession, path: str) -> DataFrame:
-    return inventory.assign_missing_seats(load_tables(spark, path)).outcomes
+    return _stored(spark, inventory.assign_missing_seats(load_tables(spark, path)))
 
 
 def seat_inventory_audit(spark: SparkSession, path: str) -> DataFrame:
@@ -197,31 +204,31 @@ def seat_inventory_audit(spark: SparkSession, path: str) -> DataFrame:
 # ------------------------------------------------------------------ lifecycle
 
 def allocate_seats(spark: SparkSession, path: str) -> DataFrame:
-    return lifecycle.allocate_seats(load_tables(spark, path)).outcomes
+    return _stored(spark, lifecycle.allocate_seats(load_tables(spark, path)))
 
 
 def book_for_customers(spark: SparkSession, path: str) -> DataFrame:
-    return lifecycle.book_for_customers(load_tables(spark, path)).outcomes
+    return _stored(spark, lifecycle.book_for_customers(load_tables(spark, path)))
 
 
 def pay_bookings(spark: SparkSession, path: str) -> DataFrame:
-    return lifecycle.pay_bookings(load_tables(spark, path)).outcomes
+    return _stored(spark, lifecycle.pay_bookings(load_tables(spark, path)))
 
 
 def pay_carts(spark: SparkSession, path: str) -> DataFrame:
-    return lifecycle.pay_carts(load_tables(spark, path)).outcomes
+    return _stored(spark, lifecycle.pay_carts(load_tables(spark, path)))
 
 
 def cancel_bookings(spark: SparkSession, path: str) -> DataFrame:
-    return lifecycle.cancel_bookings(load_tables(spark, path)).outcomes
+    return _stored(spark, lifecycle.cancel_bookings(load_tables(spark, path)))
 
 
 def apply_refunds(spark: SparkSession, path: str) -> DataFrame:
-    return lifecycle.apply_refunds(load_tables(spark, path)).outcomes
+    return _stored(spark, lifecycle.apply_refunds(load_tables(spark, path)))
 
 
 def apply_customer_refunds(spark: SparkSession, path: str) -> DataFrame:
-    return lifecycle.apply_customer_refunds(load_tables(spark, path)).outcomes
+    return _stored(spark, lifecycle.apply_customer_refunds(load_tables(spark, path)))
 
 
 def refund_amounts(spark: SparkSession, path: str) -> DataFrame:
@@ -229,7 +236,7 @@ def refund_amounts(spark: SparkSession, path: str) -> DataFrame:
 
 
 def apply_ticket_log(spark: SparkSession, path: str) -> DataFrame:
-    return ticket_log.apply_ticket_log(load_tables(spark, path)).outcomes
+    return _stored(spark, ticket_log.apply_ticket_log(load_tables(spark, path)))
 
 
 # ------------------------------------------------------------------ request log
@@ -257,15 +264,15 @@ def insert_if_absent(spark: SparkSession, path: str) -> DataFrame:
 # ------------------------------------------------------------------ identity
 
 def register_users(spark: SparkSession, path: str) -> DataFrame:
-    return identity.register_users(load_tables(spark, path)).outcomes
+    return _stored(spark, identity.register_users(load_tables(spark, path)))
 
 
 def link_missing_passengers(spark: SparkSession, path: str) -> DataFrame:
-    return identity.link_missing_passengers(load_tables(spark, path)).outcomes
+    return _stored(spark, identity.link_missing_passengers(load_tables(spark, path)))
 
 
 def resolve_identities(spark: SparkSession, path: str) -> DataFrame:
-    return identity.resolve_identities(load_tables(spark, path)).outcomes
+    return _stored(spark, identity.resolve_identities(load_tables(spark, path)))
 
 
 def audit_token_use(spark: SparkSession, path: str) -> DataFrame:
@@ -275,35 +282,35 @@ def audit_token_use(spark: SparkSession, path: str) -> DataFrame:
 # ------------------------------------------------------------------ maintenance
 
 def insert_rows(spark: SparkSession, path: str) -> DataFrame:
-    return maintenance.insert_rows(load_tables(spark, path)).outcomes
+    return _stored(spark, maintenance.insert_rows(load_tables(spark, path)))
 
 
 def update_rows(spark: SparkSession, path: str) -> DataFrame:
-    return maintenance.update_rows(load_tables(spark, path)).outcomes
+    return _stored(spark, maintenance.update_rows(load_tables(spark, path)))
 
 
 def delete_rows(spark: SparkSession, path: str) -> DataFrame:
-    return maintenance.delete_rows(load_tables(spark, path)).outcomes
+    return _stored(spark, maintenance.delete_rows(load_tables(spark, path)))
 
 
 def create_flights(spark: SparkSession, path: str) -> DataFrame:
-    return maintenance.create_flights(load_tables(spark, path)).outcomes
+    return _stored(spark, maintenance.create_flights(load_tables(spark, path)))
 
 
 def patch_flights(spark: SparkSession, path: str) -> DataFrame:
-    return maintenance.patch_flights(load_tables(spark, path)).outcomes
+    return _stored(spark, maintenance.patch_flights(load_tables(spark, path)))
 
 
 def set_flights_completed(spark: SparkSession, path: str) -> DataFrame:
-    return maintenance.set_flights_completed(load_tables(spark, path)).outcomes
+    return _stored(spark, maintenance.set_flights_completed(load_tables(spark, path)))
 
 
 def set_roles(spark: SparkSession, path: str) -> DataFrame:
-    return maintenance.set_roles(load_tables(spark, path)).outcomes
+    return _stored(spark, maintenance.set_roles(load_tables(spark, path)))
 
 
 def update_profiles(spark: SparkSession, path: str) -> DataFrame:
-    return maintenance.update_profiles(load_tables(spark, path)).outcomes
+    return _stored(spark, maintenance.update_profiles(load_tables(spark, path)))
 
 
 # ------------------------------------------------------------------ quality and loading
@@ -332,7 +339,9 @@ def _log_end(t) -> object:
 
 
 def export_json(spark: SparkSession, path: str) -> DataFrame:
-    return exports.export_json(load_tables(spark, path))
+    documents = exports.export_json(load_tables(spark, path))
+    exports.write_json(documents, scratch_folder(spark, "catalogue-json"))
+    return documents
 
 
 def write_tables(spark: SparkSession, path: str) -> DataFrame:
@@ -343,22 +352,27 @@ def write_tables(spark: SparkSession, path: str) -> DataFrame:
 
 def snapshot_report(spark: SparkSession, path: str) -> DataFrame:
     t = load_tables(spark, path)
-    return exports.snapshot_report(t, "sales-by-airline", as_of=_log_end(t)).outcomes
+    return _stored(spark, exports.snapshot_report(t, "sales-by-airline", as_of=_log_end(t)))
 
 
-def generate_sales_by_airline_report(spark: SparkSession, path: str) -> DataFrame:
+def _report(spark: SparkSession, path: str, report_type: str) -> DataFrame:
+    """Save the report's snapshot and return its rows in their own order."""
     t = load_tables(spark, path)
-    return exports.generate_report(t, "sales-by-airline", as_of=_log_end(t)).outcomes
+    change = exports.generate_report(t, report_type, as_of=_log_end(t))
+    _stored(spark, change)
+    return change.outcomes
+
+
+def generate_sales_by_airline_report(spark: SparkSession, path: str) -> DataFrame:
+    return _report(spark, path, "sales-by-airline")
 
 
 def generate_flight_occupancy_report(spark: SparkSession, path: str) -> DataFrame:
-    t = load_tables(spark, path)
-    return exports.generate_report(t, "flight-occupancy", as_of=_log_end(t),
-                                   rows_folder=scratch_folder(spark, "occupancy-rows")).outcomes
+    return _report(spark, path, "flight-occupancy")
 
 
 def register_reports(spark: SparkSession, path: str) -> DataFrame:
-    return exports.register_reports(load_tables(spark, path)).outcomes
+    return _stored(spark, exports.register_reports(load_tables(spark, path)))
 
 
 def recent_reports(spark: SparkSession, path: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,13 +14,14 @@ from seatledger.plans import reports as R
 from seatledger.plans.lifecycle import _first_reason
 from seatledger.plans.views import flight_catalog
 from seatledger.schema import SCHEMAS
+from seatledger.session import scratch_folder
 from seatledger.sources import commands as C
 from seatledger.sources.parquet import table_path
 from seatledger.tables import Change, Tables
 
-# Reports above this many rows keep only the envelope in the payload; the rows
-# go to a table keyed by report id.
-SNAPSHOT_ROW_LIMIT = 10_000
+# Reports with a row for each flight grow with the data: their rows go to a table keyed
+# by report id, and the payload keeps only the envelope.
+ROWS_IN_TABLE = ("flight-occupancy",)
 
 _JSON_OPTIONS = {"ignoreNullFields": "false"}
 
@@ -80,14 +82,13 @@ _SPECS = {
 
 
 def snapshot_report(t: Tables, report_type: str, start=None, end=None,
-                    as_of: dt.datetime | None = None, row_limit: int = SNAPSHOT_ROW_LIMIT,
-                    rows_folder: str | None = None) -> Change:
+                    as_of: dt.datetime | None = None, rows_folder: str | None = None) -> Change:
     """Append one ``reports`` row whose JSON payload holds type, range and every report row.
 
-    Money is text with two decimals and counts are numbers.  When the report
-    has more than ``row_limit`` rows the payload keeps only the envelope with
-    ``rows_table`` and the rows are written to ``rows_folder`` with the report
-    id, so no single cell has to hold an unbounded report.
+    Money is text with two decimals and counts are numbers.  A report type in
+    ``ROWS_IN_TABLE`` has ``rows_table`` in place of the rows: they are written to
+    ``rows_folder`` (a new one by default) with the report id, so no single
+    cell has to hold an unbounded report.
     """
     if report_type not in _SPECS:
         raise ValueError(f"unknown report type {report_type!r}")
@@ -99,10 +100,8 @@ def snapshot_report(t: Tables, report_type: str, start=None, end=None,
     entry = F.struct(*[money_text(F.col(c)).alias(c) if c in money else F.col(c) for c in columns])
     envelope_range = F.struct(F.lit(rfc3339(lo)).cast("string").alias("from"),
                               F.lit(rfc3339(hi)).cast("string").alias("to"))
-    count = rows.count()
-    if count > row_limit:
-        if rows_folder is None:
-            raise ValueError("a report above the row limit needs rows_folder")
+    if report_type in ROWS_IN_TABLE:
+        rows_folder = rows_folder or scratch_folder(t.spark, "report-rows")
         rows.crossJoin(new_id.withColumnRenamed("id", "report_id")).write.mode("errorifexists") \
             .parquet(rows_folder)
         payload = F.to_json(F.struct(F.lit(report_type).alias("type"), envelope_range.alias("range"),
@@ -193,3 +192,14 @@ def write_tables(spark: SparkSession, change: Change, folder: str,
             F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("row_count"))
         counts = part if counts is None else counts.unionByName(part)
     return counts
+
+
+def store_change(spark: SparkSession, change: Change, folder: str) -> DataFrame:
+    """Persist a batch with its notifications, numbered, and return the outcomes as written."""
+    tables, names = change.tables, list(change.changed)
+    if change.notifications is not None:
+        tables = tables.with_tables(notifications=change.notifications.withColumn(
+            "id", F.monotonically_increasing_id() + 1))
+        names.append("notifications")
+    write_tables(spark, replace(change, tables=tables), folder, names)
+    return spark.read.parquet(f"{folder}/outcomes.parquet")

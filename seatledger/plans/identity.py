@@ -113,7 +113,7 @@ def resolve_identities(t: Tables, cmds: DataFrame | None = None) -> Change:
         F.col("_passenger_id").alias("passenger_id"), F.col("ts").alias("created_at")))
     links = openers.select(F.col("seq").alias("id"), F.col("_user").alias("user_id"), *pair,
                            F.col("ts").alias("created_at"))
-    return Change(outcomes, t.with_tables(users=users, passengers=passengers),
+    return Change(outcomes, t.with_tables(users=users, passengers=passengers, oauth_accounts=links),
                   ("users", "passengers", "oauth_accounts"), decisions=links)
 
 

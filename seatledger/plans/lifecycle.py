@@ -360,11 +360,8 @@ def _cart_outcomes(cmds: DataFrame, lines: DataFrame, done_col: str) -> DataFram
         cmds.select("seq", "request_reason").join(per_request, "seq", "left")
         .select("seq", F.col("request_reason").isNull().alias("accepted"),
                 F.col("request_reason").alias("reason"),
-                F.when(F.col("request_reason").isNull(),
-                       F.coalesce(F.transform("_done", lambda s: s["booking_id"]), empty))
-                .alias(done_col),
-                F.when(F.col("request_reason").isNull(),
-                       F.coalesce("skipped", F.lit(0))).cast("int").alias("skipped"))
+                F.coalesce(F.transform("_done", lambda s: s["booking_id"]), empty).alias(done_col),
+                F.coalesce("skipped", F.lit(0)).cast("int").alias("skipped"))
     )
 
 

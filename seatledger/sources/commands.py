@@ -167,7 +167,7 @@ def _field_problem(field: str, kind: str) -> Column:
     problem = F.when(jtype.isNotNull() & ~jtype.rlike(_ACCEPTED_JSON_TYPES[kind]),
                      F.lit(f"wrong_type:{field}"))
     if kind == TIME:
-        problem = problem.when(value.isNotNull() & ~value.rlike(RFC3339_PATTERN),
+        problem = problem.when(value.isNotNull() & (~value.rlike(RFC3339_PATTERN) | F.try_to_timestamp(value).isNull()),
                                F.lit(f"bad_time:{field}"))
     if kind == NUMBER:
         problem = problem.when((jtype != "VOID") & value.isNull(), F.lit(f"out_of_range:{field}"))
@@ -236,9 +236,17 @@ def commands(api_requests: DataFrame, routes: Iterable[str]) -> DataFrame:
 READ_COMMAND_COLUMNS = ["passenger_id", "flight_id", "booking_id", "booking_ids", "sale_id", "amount"]
 
 
+def typed_log(api_requests: DataFrame) -> DataFrame:
+    """Every request, typed.  A route without declared fields only needs a JSON object as its body."""
+    return typed_commands(request_rows(api_requests), ALL_ROUTES)
+
+
 def read_commands(api_requests: DataFrame) -> DataFrame:
     """The whole log as typed commands: one row per ``seq`` with the lifecycle fields."""
-    typed = commands(api_requests, ALL_ROUTES)
+    return lifecycle_fields(typed_log(api_requests))
+
+
+def lifecycle_fields(typed: DataFrame) -> DataFrame:
     return typed.select(
         "seq", "ts", "route", "actor_user_id", "target_id", "malformed",
         *[F.col(c) for c in READ_COMMAND_COLUMNS],

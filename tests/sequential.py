@@ -261,7 +261,7 @@ def replay(t: dict, cmds: list[dict], cart_stride: bool = False) -> dict[int, di
                     o["sale_id"], o["amount"] = made
         elif route in (CART_PAY, CART_REMOVE):
             key = "paid_booking_ids" if route == CART_PAY else "removed_booking_ids"
-            o.update({key: None, "skipped": None})
+            o.update({key: [], "skipped": 0})
             if c["malformed"]:
                 o["reason"] = "malformed"
             elif not c["booking_ids"]:
