@@ -43,10 +43,9 @@ def encode_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
     """Token ids of every document, and whether they decode to its text again."""
     path = vocabulary("byte_bpe_multi_50k.tiktoken")
     texts = docs.select("doc_id", "lang", "source", F.coalesce("text", F.lit("")).alias("text"))
-    ids = bpe.encode(texts.withColumn("_sha", F.sha2("text", 256)), path)
-    return bpe.decode(ids.withColumn("token_ids", F.col("ids")), path).select(
-        "doc_id", "lang", "source", F.size("token_ids").cast("long").alias("n_tokens"), "token_ids",
-        (F.sha2("decoded", 256) == F.col("_sha")).alias("decodes"))
+    coded = bpe.round_trip(texts.withColumn("_sha", F.sha2("text", 256)), path)
+    return coded.select("doc_id", "lang", "source", F.size("ids").cast("long").alias("n_tokens"),
+                        F.col("ids").alias("token_ids"), (F.sha2("decoded", 256) == F.col("_sha")).alias("decodes"))
 
 
 STAGES = [

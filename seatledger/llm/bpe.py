@@ -19,7 +19,7 @@ from __future__ import annotations
 
 import base64
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -72,7 +72,7 @@ def read_ranks(path: str) -> dict[bytes, int]:
 class Codec:
     """One vocabulary with its merge table, open in a DuckDB connection."""
 
-    def __init__(self, path: str, most: int = 600_000):
+    def __init__(self, path: str, most: int = 250_000):
         import duckdb
         import regex
 
@@ -96,11 +96,15 @@ class Codec:
         self.db.unregister("_incoming")
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
-        """The ids of each text as bytes of 32-bit integers."""
-        if len(self.known) > self.most:
-            self.known.clear()
+        """The ids of each text as bytes of 32-bit integers.
+
+        Once more than ``most`` pieces are known, only those that occur in these texts are kept.
+        """
         cut_texts = [CHUNK.findall(t) if t else [] for t in texts]
-        new = set().union(*cut_texts).difference(self.known)
+        used = set().union(*cut_texts)
+        if len(self.known) > self.most:
+            self.known = {c: self.known[c] for c in used.intersection(self.known)}
+        new = used.difference(self.known)
         mixed = {c: self.split.findall(c) for c in new if not c.removeprefix(" ").isalpha()}
         self._learn(list(new.difference(mixed).union(*mixed.values()).difference(self.known)))
         for chunk, pieces in mixed.items():
@@ -150,42 +154,60 @@ def codec(path: str) -> Codec:
     return Codec(path)
 
 
+def encoded_batches(batches: Iterable[pa.RecordBatch], vocabulary: str, column: str, kept: list[str],
+                    out: str) -> Iterator[pa.RecordBatch]:
+    for batch in cut(batches, column, 3 << 20):
+        ids = int_lists(codec(vocabulary).encode(batch[column].to_pylist()))
+        yield pa.RecordBatch.from_arrays([*(batch[c] for c in kept), ids], [*kept, out])
+
+
+def decoded_batches(batches: Iterable[pa.RecordBatch], vocabulary: str, column: str, kept: list[str],
+                    out: str) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        groups = np.diff(batch[column].offsets.to_numpy()).cumsum() // DECODED_AT_ONCE
+        edges = [0, *(np.flatnonzero(np.diff(groups)) + 1).tolist(), batch.num_rows]
+        for start, end in zip(edges, edges[1:]):
+            part = batch.slice(start, end - start)
+            ids = part[column]
+            sizes = np.diff(ids.offsets.to_numpy())
+            found = codec(vocabulary).decode(ids.flatten().to_numpy(zero_copy_only=False), sizes)
+            yield pa.RecordBatch.from_arrays([*(part[c] for c in kept), pa.array(found, pa.binary())], [*kept, out])
+
+
 def encode(docs: DataFrame, vocabulary: str, column: str = "text", out: str = "ids") -> DataFrame:
     """Replace the text column by ``out``, the text's ids as array<int>."""
     kept = [c for c in docs.columns if c not in (column, out)]
-
-    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in cut(batches, column, 3 << 20):
-            ids = int_lists(codec(vocabulary).encode(batch[column].to_pylist()))
-            yield pa.RecordBatch.from_arrays([*(batch[c] for c in kept), ids], [*kept, out])
-
     schema = docs.select(*kept).schema.add(out, T.ArrayType(T.IntegerType()))
-    return docs.select(*kept, column).mapInArrow(encoded, schema)
+    return docs.select(*kept, column).mapInArrow(
+        lambda batches: encoded_batches(batches, vocabulary, column, kept, out), schema)
 
 
 def decode(docs: DataFrame, vocabulary: str, column: str = "ids", out: str = "decoded") -> DataFrame:
     """Replace the column of ids by ``out``, the bytes they stand for."""
     kept = [c for c in docs.columns if c not in (column, out)]
+    schema = docs.select(*kept).schema.add(out, T.BinaryType())
+    return docs.select(*kept, column).mapInArrow(
+        lambda batches: decoded_batches(batches, vocabulary, column, kept, out), schema)
 
-    def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sizes = np.diff(batch[column].offsets.to_numpy()).cumsum() // DECODED_AT_ONCE
-            edges = [0, *(np.flatnonzero(np.diff(sizes)) + 1).tolist(), batch.num_rows]
-            for start, end in zip(edges, edges[1:]):
-                part = batch.slice(start, end - start)
-                ids = part[column]
-                sizes = np.diff(ids.offsets.to_numpy())
-                found = codec(vocabulary).decode(ids.flatten().to_numpy(zero_copy_only=False), sizes)
-                yield pa.RecordBatch.from_arrays([*(part[c] for c in kept), pa.array(found, pa.binary())], [*kept, out])
 
-    schema = docs.select(*kept).schema.add(out, T.BinaryType())
-    return docs.select(*kept, column).mapInArrow(decoded, schema)
+def round_trip(docs: DataFrame, vocabulary: str, column: str = "text") -> DataFrame:
+    """Replace the text column by ``ids`` and by ``decoded``, the bytes that these ids stand for.
+
+    Each task encodes and decodes in one Python worker, so an executor holds one
+    merge table a core instead of two.
+    """
+    kept = [c for c in docs.columns if c not in (column, "ids", "decoded")]
+
+    def both(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in encoded_batches(batches, vocabulary, column, kept, "ids"):
+            yield from decoded_batches([batch], vocabulary, "ids", [*kept, "ids"], "decoded")
+
+    schema = docs.select(*kept).schema.add("ids", T.ArrayType(T.IntegerType())).add("decoded", T.BinaryType())
+    return docs.select(*kept, column).mapInArrow(both, schema)
 
 
-def round_trip(docs: DataFrame, vocabulary: str) -> DataFrame:
+def round_trip_report(docs: DataFrame, vocabulary: str) -> DataFrame:
     """Per document, the number of ids and checksums of the ids and of what they decode to."""
-    ids = encode(docs.select("doc_id", "text"), vocabulary)
-    listed = ids.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
-                        F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"), "ids")
-    return decode(listed, vocabulary).select("doc_id", "n_tokens", "ids_sha256",
-                                             F.sha2("decoded", 256).alias("decoded_sha256"))
+    return round_trip(docs.select("doc_id", "text"), vocabulary).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))

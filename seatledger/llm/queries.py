@@ -54,7 +54,7 @@ def store_tokens(spark: SparkSession, path: str) -> DataFrame:
 
 def encode_documents(spark: SparkSession, path: str) -> DataFrame:
     """Encode and decode every document with a byte-level vocabulary."""
-    return bpe.round_trip(documents(spark, path), vocabulary("byte_bpe_multi_50k.tiktoken"))
+    return bpe.round_trip_report(documents(spark, path), vocabulary("byte_bpe_multi_50k.tiktoken"))
 
 
 def remove_repeats(spark: SparkSession, path: str) -> DataFrame:
