@@ -320,7 +320,9 @@ def validate_rows(spark: SparkSession, path: str) -> DataFrame:
 
 
 def check_constraints(spark: SparkSession, path: str) -> DataFrame:
-    return quality.check_constraints(load_tables(spark, path))
+    folder = scratch_folder(spark, "violations")
+    quality.check_constraints(load_tables(spark, path)).write.parquet(folder)
+    return spark.read.parquet(folder)
 
 
 def load_tables_job(spark: SparkSession, path: str) -> DataFrame:

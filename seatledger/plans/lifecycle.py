@@ -150,7 +150,7 @@ def allocate(t: Tables, requests: DataFrame, repair: bool = False) -> Change:
     if repair:
         triggered = (
             pool.filter((F.col("_j") >= F.col("_u")) & (c > u))
-            .groupBy("flight_id").agg(F.min("ts").alias("_repair_ts"))
+            .groupBy("flight_id").agg(F.min_by("ts", "seq").alias("_repair_ts"))
         )
         new_units = extra.join(triggered, "flight_id", "inner").withColumn(
             "created_at", F.col("_repair_ts")).drop("_repair_ts")
@@ -283,7 +283,7 @@ def _pay_lines(t: Tables, lines: DataFrame) -> DataFrame:
             (F.col("_paid").isNotNull(), "already_paid"),
         ))
     )
-    order = F.col("seq") * F.lit(1 << 20) + F.col("pos")
+    order = F.struct("seq", "pos")
     eligible = x.filter(F.col("_stage").isNull())
     winners = eligible.groupBy("booking_id").agg(F.min(order).alias("_win"))
     x = x.join(winners, "booking_id", "left")
@@ -371,7 +371,9 @@ def pay_carts(t: Tables, cmds: DataFrame | None = None) -> Change:
     cmds, lines = _cart_lines(t, cmds)
     lines = lines.withColumn("owner_check", F.lit(True)).withColumn("pre_reason", _null("string"))
     decided = _pay_lines(t, lines)
-    decided = decided.withColumn("_order", F.col("seq") * F.lit(1 << 20) + F.col("pos"))
+    span = decided.agg(F.min("seq").alias("_first"), (F.max("pos") + 1).alias("_longest"))
+    decided = decided.crossJoin(F.broadcast(span)).withColumn(
+        "_order", (F.col("seq") - F.col("_first")) * F.col("_longest") + F.col("pos"))
     decided = assign_ids(decided, t.ticket_sales, out="_sale_id", order="_order")
     outcomes = _cart_outcomes(cmds, decided, "paid_booking_ids")
     paid = decided.filter(F.col("reason").isNull()).select(
@@ -397,7 +399,7 @@ def cancel_bookings(t: Tables, cmds: DataFrame | None = None) -> Change:
             (F.col("_paid").isNotNull(), "already_paid"),
         ))
     )
-    order = F.col("seq") * F.lit(1 << 20) + F.col("pos")
+    order = F.struct("seq", "pos")
     winners = x.filter(F.col("_stage").isNull()).groupBy("booking_id").agg(F.min(order).alias("_win"))
     x = x.join(winners, "booking_id", "left").withColumn(
         "reason", F.when(F.col("_stage").isNotNull(), F.col("_stage"))

@@ -21,17 +21,24 @@ def read_table(spark: SparkSession, path: str, table: str, fmt: str = "parquet",
     """Scan ``<path>/<table>.<fmt>`` with the declared schema.
 
     Types are never inferred from the data and never silently cast: the file
-    schema (Parquet footers only) is compared with the declaration and any
-    column of another type raises :class:`SchemaMismatch`.  The result has the
+    schema (the footers of all Parquet files) is compared with the declaration and
+    any column of another type raises :class:`SchemaMismatch`.  The result has the
     declared columns in declared order, so later projections prune the scan.
     ``allow_missing`` lets an older extract without later-added columns through;
     :func:`seatledger.sources.evolve.evolve_schema` fills those in.
     """
     declared = SCHEMAS[table]
     reader = spark.read.format(fmt)
-    if fmt != "parquet":
+    if fmt == "parquet":
+        reader = reader.option("mergeSchema", "true")
+    else:
         reader = reader.schema(declared)
-    raw = reader.load(table_path(path, table, fmt))
+    try:
+        raw = reader.load(table_path(path, table, fmt))
+    except Exception as error:
+        if "[CANNOT_MERGE_SCHEMAS]" not in str(error):
+            raise
+        raise SchemaMismatch(f"the files of {table} store a column with different types") from error
     found = {f.name: f.dataType for f in raw.schema.fields}
     for field in declared.fields:
         if field.name not in found:

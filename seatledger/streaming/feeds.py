@@ -13,6 +13,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from seatledger.operators.ids import high_water
 from seatledger.plans import ticket_log
 from seatledger.plans.views import derive_notifications
 from seatledger.schema import SCHEMAS
@@ -34,11 +35,12 @@ def table_stream(spark: SparkSession, path: str, table: str, max_files: int | No
 def notification_stream(t: Tables, sales: DataFrame, refunds: DataFrame) -> DataFrame:
     """A message for every sale and refund as it arrives.
 
-    Both inputs are streams; bookings and the stored sales (to find a
-    refund's booking) are fixed tables joined to each micro-batch, so the feed
-    is stateless.  Sales or refunds whose booking is missing produce nothing.
+    Both inputs are streams.  A refund finds its booking through its sale, and
+    either may arrive first, so the join keeps both in its state: two ids and a
+    time for each row.  Bookings are a fixed table joined to each micro-batch;
+    sales or refunds whose booking is missing produce nothing.
     """
-    return derive_notifications(t, sales=sales, refunds=refunds, sale_lookup=t.ticket_sales)
+    return derive_notifications(t, sales=sales, refunds=refunds, sale_lookup=sales)
 
 
 def run_notification_feed(spark: SparkSession, source: str, sink: str, checkpoint: str,
@@ -58,20 +60,20 @@ def run_notification_feed(spark: SparkSession, source: str, sink: str, checkpoin
 STATE_TABLES = ["bookings", "seat_units", "seats", "ticket_sales", "refunds", "passengers", "users"]
 
 
-def _completed_before(spark: SparkSession, state: str, batch_id: int) -> int | None:
-    """The newest state version below ``batch_id`` whose tables were completely written."""
+def _completed_before(spark: SparkSession, state: str, batch_id: int) -> tuple[int | None, int]:
+    """The newest complete state version below ``batch_id``, and the highest booking id given until then."""
     try:
         done = spark.read.parquet(f"{state}/_versions")
     except AnalysisException:
-        return None
-    row = done.filter(F.col("version") < batch_id).agg(F.max("version").alias("v")).first()
-    return None if row is None else row["v"]
+        return None, 0
+    row = done.filter(F.col("version") < batch_id).agg(
+        F.max("version").alias("v"), F.coalesce(F.max("last_booking"), F.lit(0)).alias("last")).first()
+    return row["v"], row["last"]
 
 
-def _state_version(spark: SparkSession, state: str, opening: str, batch_id: int) -> Tables:
-    """The tables as left by the newest micro-batch before ``batch_id`` (or the opening ones)."""
+def _state_version(spark: SparkSession, state: str, opening: str, version: int | None) -> Tables:
+    """The tables of a state version, or the opening ones."""
     base = load_tables(spark, opening)
-    version = _completed_before(spark, state, batch_id)
     if version is None:
         return base
     latest = f"{state}/v={version}"
@@ -97,17 +99,21 @@ def ticket_log_batch(spark: SparkSession, opening: str, state: str, outcomes: st
     overwrites its own folders.
     """
     def apply(batch: DataFrame, batch_id: int) -> None:
-        t = _state_version(spark, state, opening, batch_id)
+        version, last_booking = _completed_before(spark, state, batch_id)
+        t = _state_version(spark, state, opening, version)
         typed = C.commands(batch, ticket_log.ROUTES)
         seen = _applied_seqs(spark, outcomes, batch_id)
         if seen is not None:
             typed = typed.join(seen, "seq", "left_anti")
-        change = ticket_log.apply_ticket_log(t, typed)
+        change = ticket_log.apply_ticket_log(t, typed, last_booking=last_booking)
         change.outcomes.write.mode("overwrite").parquet(f"{outcomes}/batch={batch_id}")
         target = f"{state}/v={batch_id}"
         for name in STATE_TABLES:
             change.tables.get(name).write.mode("overwrite").parquet(table_path(target, name))
-        spark.createDataFrame([(batch_id,)], "version long").write.mode("append").parquet(
+        given = spark.read.parquet(f"{outcomes}/batch={batch_id}").filter(
+            F.col("accepted") & F.col("route").isin(C.BOOK, C.CUSTOMER_BOOK)).select(F.col("booking_id").alias("id"))
+        last = high_water(t.bookings.select("id").unionByName(given), floor=last_booking).first()["_ids_hw"]
+        spark.createDataFrame([(batch_id, last)], "version long, last_booking long").write.mode("append").parquet(
             f"{state}/_versions")
     return apply
 
