@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seatledger.plans import (exports, identity, inventory, lifecycle, maintenance, quality,
-                              reports, requests, ticket_log, views)
+from seatledger.plans import (anonymize, duplicates, exports, identity, inventory, lifecycle, maintenance, planning,
+                              quality, reports, requests, ticket_log, views)
 from seatledger.session import materialize, scratch_folder
 from seatledger.sources import commands, parquet
 from seatledger.streaming import feeds
@@ -319,12 +319,21 @@ def validate_rows(spark: SparkSession, path: str) -> DataFrame:
     return quality.validate_rows(load_tables(spark, path), "flights")
 
 
-def check_constraints(spark: SparkSession, path: str) -> DataFrame:
-    folder = scratch_folder(spark, "violations")
-    quality.check_constraints(load_tables(spark, path)).write.parquet(folder)
+def _written(spark: SparkSession, rows: DataFrame, label: str) -> DataFrame:
+    """Write rows to a new folder and return them from there."""
+    folder = scratch_folder(spark, label)
+    rows.write.parquet(folder)
     return spark.read.parquet(folder)
 
 
+def check_constraints(spark: SparkSession, path: str) -> DataFrame:
+    return _written(spark, quality.check_constraints(load_tables(spark, path)), "violations")
+
+
+def audit_tickets(spark: SparkSession, path: str) -> DataFrame:
+    return _written(spark, inventory.audit_tickets(load_tables(spark, path)), "ticket-problems")
+
+
 def load_tables_job(spark: SparkSession, path: str) -> DataFrame:
     return quality.load_tables(spark, path, scratch_folder(spark, "daily-load"))
 
@@ -406,3 +415,25 @@ def route_occupancy(spark: SparkSession, path: str) -> DataFrame:
 
 def refund_rate_by_airline(spark: SparkSession, path: str) -> DataFrame:
     return reports.refund_rate_by_airline(load_tables(spark, path))
+
+
+# ------------------------------------------------------------------ planning and sharing
+
+def booking_curve(spark: SparkSession, path: str) -> DataFrame:
+    return planning.booking_curve(load_tables(spark, path))
+
+
+def forecast_bookings(spark: SparkSession, path: str) -> DataFrame:
+    return planning.forecast_bookings(load_tables(spark, path))
+
+
+def seat_turnover(spark: SparkSession, path: str) -> DataFrame:
+    return ticket_log.seat_turnover(load_tables(spark, path))
+
+
+def match_duplicate_passengers(spark: SparkSession, path: str) -> DataFrame:
+    return duplicates.match_duplicate_passengers(load_tables(spark, path))
+
+
+def anonymize_extract(spark: SparkSession, path: str) -> DataFrame:
+    return anonymize.anonymize_extract(spark, load_tables(spark, path), scratch_folder(spark, "anonymous"))

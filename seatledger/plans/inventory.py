@@ -343,3 +343,57 @@ f AS (
 SELECT c.id AS booking_id, c.flight_id, f.id AS unit_id, f.seat_no
 FROM c JOIN f ON f.flight_id = c.flight_id AND f.n = c.n
 """
+
+
+def audit_tickets(t: Tables) -> DataFrame:
+    """``problem, id, booking_id``: where bookings, seat units, sales and refunds don't fit together.
+
+    ``id`` is a seat unit for wrong_flight, not_sold, not_paid, seat_kept and no_booking,
+    a booking for no_seat, and a sale for over_refunded.  Rows that name a missing
+    booking are left to the constraint check.
+    """
+    refunded = t.refunds.groupBy("sale_id").agg(F.sum("amount").alias("_refunded"))
+    sales = t.ticket_sales.select(F.col("id").alias("sale_id"), "booking_id", "amount").join(refunded, "sale_id", "left")
+    paid = sales.groupBy("booking_id").agg(F.every(F.coalesce(F.col("_refunded") >= F.col("amount"), F.lit(False))).alias("_full"))
+    bookings = t.bookings.select(F.col("id").alias("booking_id"), F.col("flight_id").alias("_flight")).join(
+        paid, "booking_id", "left")
+    full, sold = F.coalesce("_full", F.lit(False)), F.col("status").eqNullSafe("sold")
+    pointing = t.seat_units.filter(F.col("booking_id").isNotNull())
+    problems = {
+        "wrong_flight": F.col("flight_id") != F.col("_flight"),
+        "not_sold": F.col("_full").isNotNull() & ~full & ~sold,
+        "not_paid": F.col("_full").isNull() & sold,
+        "seat_kept": full,
+    }
+    of_units = pointing.join(bookings, "booking_id").select("id", "booking_id", F.explode(F.array(*[
+        F.when(broken, name) for name, broken in problems.items()])).alias("problem")).filter("problem IS NOT NULL")
+    no_booking = t.seat_units.filter(F.col("booking_id").isNull() & F.col("status").isin("held", "sold")).select(
+        "id", "booking_id", F.lit("no_booking").alias("problem"))
+    no_seat = bookings.filter(~full).join(pointing.select("booking_id"), "booking_id", "left_anti").select(
+        F.col("booking_id").alias("id"), "booking_id", F.lit("no_seat").alias("problem"))
+    over = sales.filter(F.col("_refunded") > F.col("amount")).join(bookings, "booking_id", "left_semi").select(
+        F.col("sale_id").alias("id"), "booking_id", F.lit("over_refunded").alias("problem"))
+    return of_units.unionByName(no_booking).unionByName(no_seat).unionByName(over).select("problem", "id", "booking_id")
+
+
+AUDIT_TICKETS_SQL = """
+WITH s AS (
+  SELECT s.id, s.booking_id, s.amount, (SELECT sum(r.amount) FROM refunds r WHERE r.sale_id = s.id) AS refunded
+  FROM ticket_sales s),
+b AS (
+  SELECT b.id, b.flight_id, count(s.id) > 0 AS paid, coalesce(bool_and(coalesce(s.refunded >= s.amount, false)), false)
+         AND count(s.id) > 0 AS returned
+  FROM bookings b LEFT JOIN s ON s.booking_id = b.id GROUP BY b.id, b.flight_id),
+u AS (
+  SELECT u.id, u.booking_id, u.flight_id <> b.flight_id AS elsewhere, u.status, b.paid, b.returned
+  FROM seat_units u JOIN b ON b.id = u.booking_id)
+SELECT 'wrong_flight' AS problem, id, booking_id FROM u WHERE elsewhere
+UNION ALL SELECT 'not_sold', id, booking_id FROM u WHERE paid AND NOT returned AND status IS DISTINCT FROM 'sold'
+UNION ALL SELECT 'not_paid', id, booking_id FROM u WHERE NOT paid AND status = 'sold'
+UNION ALL SELECT 'seat_kept', id, booking_id FROM u WHERE returned
+UNION ALL SELECT 'no_booking', id, NULL FROM seat_units WHERE booking_id IS NULL AND status IN ('held', 'sold')
+UNION ALL SELECT 'no_seat', id, id FROM b
+          WHERE NOT returned AND NOT EXISTS (SELECT 1 FROM seat_units x WHERE x.booking_id = b.id)
+UNION ALL SELECT 'over_refunded', id, booking_id FROM s
+          WHERE refunded > amount AND EXISTS (SELECT 1 FROM bookings x WHERE x.id = s.booking_id)
+"""

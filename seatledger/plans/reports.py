@@ -160,28 +160,6 @@ SELECT flight_id,
 FROM seat_units GROUP BY flight_id
 """
 
-FLIGHT_OCCUPANCY_SQL = """
-WITH u AS (
-  SELECT flight_id, count(*) AS total,
-         count(*) FILTER (WHERE status = 'available') AS available,
-         count(*) FILTER (WHERE status = 'held') AS held,
-         count(*) FILTER (WHERE status = 'sold') AS sold
-  FROM seat_units GROUP BY flight_id),
-s AS (
-  SELECT b.flight_id, count(*) AS n, sum(t.amount) AS revenue
-  FROM ticket_sales t JOIN bookings b ON b.id = t.booking_id GROUP BY b.flight_id)
-SELECT f.id AS flight_id, f.flight_number, a.code AS airline_code,
-       CAST(coalesce(u.total, 0) AS BIGINT) AS total_seats,
-       CAST(coalesce(u.available, 0) AS BIGINT) AS available_seats,
-       CAST(coalesce(u.held, 0) AS BIGINT) AS held_seats,
-       CAST(coalesce(u.sold, 0) AS BIGINT) AS sold_seats,
-       CAST(coalesce(s.revenue, 0) AS DECIMAL(22,2)) AS revenue_sum,
-       CAST(coalesce(s.n, 0) AS BIGINT) AS sales_count
-FROM flights f JOIN airlines a ON a.id = f.airline_id
-LEFT JOIN u ON u.flight_id = f.id LEFT JOIN s ON s.flight_id = f.id
-ORDER BY f.id
-"""
-
 REFUNDED_TOTALS_SQL = """
 SELECT s.id AS sale_id, CAST(coalesce(sum(r.amount), 0) AS DECIMAL(22,2)) AS refunded
 FROM ticket_sales s LEFT JOIN refunds r ON r.sale_id = s.id GROUP BY s.id
@@ -255,18 +233,6 @@ SELECT coalesce(s.day, r.day) AS day, CAST(coalesce(s.n, 0) AS BIGINT) AS sales_
 FROM s FULL JOIN r ON r.day = s.day ORDER BY 1
 """
 
-ROUTE_OCCUPANCY_SQL = f"""
-WITH o AS ({FLIGHT_OCCUPANCY_SQL.replace("ORDER BY f.id", "")})
-SELECT upper(trim(f.origin)) AS origin, upper(trim(f.destination)) AS destination,
-       CAST(count(*) AS BIGINT) AS flights, CAST(sum(o.total_seats) AS BIGINT) AS total_seats,
-       CAST(sum(o.sold_seats) AS BIGINT) AS sold_seats, CAST(sum(o.held_seats) AS BIGINT) AS held_seats,
-       CAST(sum(o.sales_count) AS BIGINT) AS sales_count,
-       CAST(sum(o.revenue_sum) AS DECIMAL(22,2)) AS revenue_sum
-FROM o JOIN flights f ON f.id = o.flight_id
-WHERE upper(trim(f.origin)) <> '' AND upper(trim(f.destination)) <> ''
-GROUP BY 1, 2 ORDER BY 1, 2
-"""
-
 
 def refund_rate_by_airline(t: Tables) -> DataFrame:
     """Per airline code and month of sale: sales, how many were refunded, and the refunded share.

@@ -62,6 +62,7 @@ class Change:
     that differ from the input, which is what a writer persists.
     ``notifications`` holds the messages the batch sends, if any.  Jobs whose
     outcome is a table state keep their per-request decisions in ``decisions``.
+    ``seat_events`` tells which seat unit was taken or freed by which request.
     """
 
     outcomes: DataFrame
@@ -69,3 +70,4 @@ class Change:
     changed: tuple[str, ...] = ()
     notifications: DataFrame | None = None
     decisions: DataFrame | None = None
+    seat_events: DataFrame | None = None

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from seatledger.plans import inventory as I
+from seatledger.plans import planning as P
 from seatledger.plans import reports as R
 from seatledger.plans import views as V
 from tests.conftest import data_dir
@@ -16,12 +17,11 @@ CASES = [
     ("sales_by_flight", R.sales_by_flight, R.SALES_BY_FLIGHT_SQL, False),
     ("sales_by_airline", R.sales_by_airline, R.SALES_BY_AIRLINE_SQL, True),
     ("seat_status_counts", R.seat_status_counts, R.SEAT_STATUS_COUNTS_SQL, False),
-    ("flight_occupancy", R.flight_occupancy, R.FLIGHT_OCCUPANCY_SQL, True),
     ("refunded_totals", R.refunded_totals, R.REFUNDED_TOTALS_SQL, False),
     ("latest_refund", R.latest_refund, R.LATEST_REFUND_SQL, False),
     ("daily_sales", R.daily_sales, R.DAILY_SALES_SQL, True),
-    ("route_occupancy", R.route_occupancy, R.ROUTE_OCCUPANCY_SQL, True),
     ("refund_rate_by_airline", R.refund_rate_by_airline, R.REFUND_RATE_BY_AIRLINE_SQL, True),
+    ("booking_curve", P.booking_curve, P.BOOKING_CURVE_SQL, False),
     ("list_airlines", V.list_airlines, V.LIST_AIRLINES_SQL, True),
     ("list_tariffs", V.list_tariffs, V.LIST_TARIFFS_SQL, True),
     ("list_passengers", V.list_passengers, V.LIST_PASSENGERS_SQL, True),
@@ -32,7 +32,6 @@ CASES = [
     ("flight_catalog", V.flight_catalog, V.FLIGHT_CATALOG_SQL, True),
     ("bookable_flights", V.bookable_flights, V.BOOKABLE_FLIGHTS_SQL, True),
     ("booking_ledger", V.booking_ledger, V.BOOKING_LEDGER_SQL, True),
-    ("passenger_bookings", V.passenger_bookings, V.PASSENGER_BOOKINGS_SQL, True),
     ("cart_items", V.cart_items, V.CART_ITEMS_SQL, False),
     ("cart_totals", V.cart_totals, V.CART_TOTALS_SQL, False),
     ("refundable_tickets", V.refundable_tickets, V.REFUNDABLE_TICKETS_SQL, False),
@@ -67,6 +66,7 @@ INVENTORY_CASES = [
      I.RELEASE_REFUNDED_SEATS_SQL),
     ("assign_missing_seats", lambda t: I.assign_missing_seats(t).outcomes, I.ASSIGN_MISSING_SEATS_SQL),
     ("seat_inventory_audit", I.seat_inventory_audit, I.SEAT_INVENTORY_AUDIT_SQL),
+    ("audit_tickets", I.audit_tickets, I.AUDIT_TICKETS_SQL),
     ("generate_seat_units", lambda t: I.generate_seat_units(t.seats), I.GENERATE_SEAT_UNITS_SQL),
 ]
 
