@@ -55,14 +55,15 @@ def _within(spans: list[Span], scope: int):
 
 def linked_spans(text: str, base: list[Span], scope: int) -> list[Span]:
     """Weak candidates that complementary parts within the scope confirm."""
-    found = {(start, end) for _, start, end in base}
-    keys = [("key", *m.span()) for m in KEY.finditer(text) if m.span() not in found] if base or "=" in text else []
-    logins = [("login", *m.span()) for m in LOGIN.finditer(text)] if base or keys else []
+    logins = [("login", *m.span()) for m in LOGIN.finditer(text)]
     identifiers = [s for s in base if s[0] == "access"] + logins
-    keys = list(filter(_within(identifiers, scope), keys)) if identifiers else []
-    near_secret = _within([s for s in base if s[0] != "access"] + keys, scope)
+    if not identifiers:
+        return []
     near_identifier = _within(identifiers, scope)
-    urls = [("endpoint", *m.span()) for m in ENDPOINT.finditer(text)] if identifiers and "://" in text else []
+    found = {(start, end) for _, start, end in base}
+    keys = [s for m in KEY.finditer(text) if m.span() not in found and near_identifier(s := ("key", *m.span()))]
+    near_secret = _within([s for s in base if s[0] != "access"] + keys, scope)
+    urls = [("endpoint", *m.span()) for m in ENDPOINT.finditer(text)] if "://" in text else []
     return [*keys, *filter(near_secret, logins), *(u for u in urls if near_secret(u) and near_identifier(u))]
 
 
