@@ -1,7 +1,7 @@
 """Score texts for toxicity by weak supervision.
 
 Many voters look at a text.  Lexicon voters fire when a word begins with a certain
-stem: some are common insults, the others are mined from labelled rows, where a
+stem, whatever white space or punctuation stands before it: some are common insults, the others are mined from labelled rows, where a
 stem is taken if it occurs almost only in toxic ones, too often for chance.
 Pattern voters fire on shouting, masked words and the like.
 
@@ -18,6 +18,7 @@ Null and empty texts get the score of a text on which no voter fires.
 from __future__ import annotations
 
 import re
+import unicodedata
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -48,6 +49,18 @@ class Classifier:
     bias: float
 
 
+def in_word(character: str) -> bool:
+    """True for letters, digits, combining marks and underscores: no word begins right after one."""
+    return character == "_" or unicodedata.category(character)[0] in "LMN"
+
+
+def beginnings(text: str, shortest: int, longest: int) -> set[str]:
+    """All stems of these lengths on which a lexicon voter would fire."""
+    line = " " + text.lower()
+    words = {m[1] for m in re.finditer(rf"(?<!\w)(?=(\S{{{shortest},{longest}}}))", line) if not in_word(line[m.start() - 1])}
+    return {word[:n] for word in words for n in range(shortest, len(word) + 1)}
+
+
 class Voters:
     """Tells which stems and patterns fire on a text, by index."""
 
@@ -56,15 +69,16 @@ class Voters:
 
         self.words = ahocorasick.Automaton()
         for i, stem in enumerate(stems):
-            self.words.add_word(" " + stem, i)
+            self.words.add_word(stem, (i, len(stem)))
         self.words.make_automaton()
         self.patterns = [(i, re.compile(p)) for i, p in patterns]
 
     def fired(self, text: str | None) -> list[int]:
         if not text:
             return []
-        line = " " + text.lower().replace("\n", " ")
-        return sorted({i for _, i in self.words.iter(line)} | {i for i, p in self.patterns if p.search(text)})
+        line = " " + text.lower()
+        begun = {i for end, (i, size) in self.words.iter(line) if not in_word(line[end - size])}
+        return sorted(begun | {i for i, p in self.patterns if p.search(text)})
 
 
 def mine_stems(sample: DataFrame, shortest: int = 3, longest: int = 9, evidence: float = 12.0,
@@ -77,10 +91,12 @@ def mine_stems(sample: DataFrame, shortest: int = 3, longest: int = 9, evidence:
     rate = sample.agg(F.avg("toxic")).first()[0]
     if not rate or rate == 1:
         return []
-    words = F.filter(F.array_distinct(F.split(F.lower("text"), r"\s+")), lambda w: F.length(w) >= shortest)
-    stems = F.flatten(F.transform(words, lambda w: F.transform(
-        F.sequence(F.lit(shortest), F.least(F.length(w), F.lit(longest))), lambda n: F.substr(w, F.lit(1), n))))
-    counted = sample.select("toxic", F.explode(F.array_distinct(stems)).alias("stem")).groupBy("stem").agg(
+
+    @F.pandas_udf("array<string>")
+    def stems(texts: pd.Series) -> pd.Series:
+        return pd.Series([list(beginnings(t or "", shortest, longest)) for t in texts.array], dtype=object)
+
+    counted = sample.select("toxic", F.explode(stems("text")).alias("stem")).groupBy("stem").agg(
         F.sum("toxic").alias("bad"), F.count(F.lit(1)).alias("all"))
     marked = counted.filter((F.col("bad") * float(-np.log(rate)) >= evidence)
                             & (F.col("all") - F.col("bad") <= most_clean * F.col("bad")))
