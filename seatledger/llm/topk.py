@@ -139,7 +139,7 @@ def dual_search(held: np.ndarray, held_ids: np.ndarray, asked: np.ndarray, asked
                 ids = np.concatenate((ids, np.broadcast_to(held_ids[new], score.shape)), axis=1)
                 # A query's own row sorts behind everything and is dropped at the end.
                 own = held_ids[new] == asked_ids[members][:, None]
-                scores = np.concatenate((scores, np.where(own, -np.inf if exact else np.iinfo(np.int64).min, score)), axis=1)
+                scores = np.concatenate((scores, np.where(own, -np.inf if exact else -np.iinfo(np.int64).max, score)), axis=1)
                 order = best(ids, scores, k)
                 ids, scores = np.take_along_axis(ids, order, 1), np.take_along_axis(scores, order, 1)
             nodes = nodes[tree.count[nodes] > 0]

@@ -42,6 +42,13 @@ def test_top_products_are_exact(spark):
     assert topk.top_products(table.limit(0), F.lit(True)).count() == 0
 
 
+def test_top_products_beyond_exact_doubles(spark):
+    rows = [(i, v * 100_000) for i, v in usable(vectors(spark)[0], zero=True)]
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in rows], "vec_id long, embedding array<double>")
+    want = brute([(i, np.floor(v * 1024).astype(int)) for i, v in rows], lambda a, b: int(a @ b), 7, 10)
+    assert set(map(tuple, topk.top_products(table, F.col("vec_id") % 10 == 0, k=7).collect())) == want
+
+
 def test_nearest_by_codes_finds_nine_in_ten(spark):
     rows, table = vectors(spark)
     cosine = lambda a, b: float(a @ b / np.sqrt(a @ a) / np.sqrt(b @ b))
