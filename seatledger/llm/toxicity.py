@@ -172,8 +172,8 @@ def _fired(text: Column, stems: Sequence[str], patterns: Sequence[tuple[int, str
 
 
 def score(text: Column, model: Classifier) -> Column:
-    """Probability that the text is toxic; patterns of no weight are not looked for."""
-    patterns = [(i, p) for i, p in enumerate(PATTERNS.values(), len(model.stems)) if abs(model.weights[i]) > 0.05]
+    """Probability that the text is toxic; a pattern without weight still counts for ``several``."""
+    patterns = list(enumerate(PATTERNS.values(), len(model.stems)))
 
     @F.pandas_udf("double")
     def scored(texts: pd.Series) -> pd.Series:
