@@ -11,12 +11,11 @@ form a component.
    that share such a hash holds every partner of its members.
 3. Within a bin of such components, n-grams are hashed into groups and a set becomes
    the point of its group counts.  An R-tree over these points bounds the overlap
-   of a set with a whole node by the summed minima of the coordinates.  Sets that
-   survive the bound are verified by their exact intersection, unless earlier
-   links already connect them.
+   of a set with a whole node by the summed minima of the coordinates.  All pairs that
+   survive the bound are verified by their exact intersection, so links are counted too.
 
-Components larger than a bin are cut into tiles, and every pair of tiles is
-joined by a task of its own.  N-grams are compared by 64-bit hashes.
+Components larger than a bin are cut into tiles, and every tile and every pair of
+tiles is joined by a task of its own.  N-grams are compared by 64-bit hashes.
 
 Documents without words have empty sets and link with nothing; with fewer than
 five words, the whole sequence is the only n-gram.  Null ids and repeated rows of
@@ -42,6 +41,8 @@ SHARE = 75
 GROUPS = 32
 FANOUT = 16
 BIN = 4096
+#: About so many n-grams are compared with a set at once.
+MOST_COMPARED = 1 << 21
 
 SPACE = np.zeros(256, dtype=bool)
 SPACE[[0x20, *range(0x09, 0x0E)]] = True
@@ -157,38 +158,48 @@ class CountTree:
         return nodes
 
 
-def linked(sets: list[np.ndarray]) -> np.ndarray:
-    """For each set, the first set of its component."""
+def linked(sets: list[np.ndarray], documents: np.ndarray, tiles: np.ndarray, across: bool) -> tuple[np.ndarray, np.ndarray]:
+    """For each set, the first set of its component, and how many documents have a set that links with it.
+
+    ``documents`` tells how many have each set.  With ``across``, only sets of different tiles are compared.
+    """
     sizes = np.array([len(s) for s in sets])
     order = np.argsort(sizes, kind="stable")
     _, codes = np.unique(np.concatenate([sets[i] for i in order]), return_inverse=True)
-    sizes = sizes[order]
+    sizes, documents, tiles = sizes[order], documents[order], tiles[order]
     starts = np.cumsum(sizes) - sizes
     owner = np.repeat(np.arange(len(sizes)), sizes)
     points = np.bincount(owner * GROUPS + codes % GROUPS, minlength=len(sizes) * GROUPS).reshape(-1, GROUPS).astype(np.int32)
     tree, member = CountTree(points, sizes), np.arange(len(sizes))
-    held = np.zeros(codes.max() + 1, dtype=np.int32)
+    held, links = np.zeros(codes.max() + 1, dtype=np.int32), np.zeros(len(sizes), dtype=np.int64)
     for i in range(len(sizes)):
         near = tree.search(points[i], sizes[i])
-        near = near[(near > i) & (member[near] != member[i])]
+        near = near[(near > i) & (tiles[near] != tiles[i])] if across else near[near > i]
         if not len(near):
             continue
         own = codes[starts[i]:starts[i] + sizes[i]]
         held[own] = 1
-        counts, edges = sizes[near], np.cumsum(sizes[near]) - sizes[near]
-        theirs = codes[np.repeat(starts[near] - edges, counts) + np.arange(counts.sum())]
-        common = np.add.reduceat(held[theirs], edges)
+        for part in np.split(near, np.flatnonzero(np.diff(np.cumsum(sizes[near]) // MOST_COMPARED)) + 1):
+            counts, edges = sizes[part], np.cumsum(sizes[part]) - sizes[part]
+            theirs = codes[np.repeat(starts[part] - edges, counts) + np.arange(counts.sum())]
+            common = np.add.reduceat(held[theirs], edges)
+            part = part[100 * common >= SHARE * (sizes[i] + counts - common)]
+            links[i] += documents[part].sum()
+            links[part] += documents[i]
+            for other in np.unique(member[part]):
+                if other != member[i]:
+                    member[member == max(member[i], other)] = min(member[i], other)
         held[own] = 0
-        for j in near[100 * common >= SHARE * (sizes[i] + counts - common)]:
-            if member[j] != member[i]:
-                member[member == max(member[i], member[j])] = min(member[i], member[j])
-    first = np.empty(len(sizes), dtype=np.int64)
-    first[order] = order[member]
-    return first
+    first, total = np.empty(len(sizes), dtype=np.int64), np.empty(len(sizes), dtype=np.int64)
+    first[order], total[order] = order[member], links
+    return first, total
 
 
 def link_sets(sets: DataFrame) -> DataFrame:
-    """``a, b`` edges between the nodes of ``sets`` (node, hashes) that connect all linked ones."""
+    """``a, b, links``: edges between the nodes of ``sets`` (node, hashes, documents) that connect all linked ones.
+
+    The ``links`` of all rows of ``a`` add up to the documents whose sets link with it.
+    """
     keys = materialize(smallest_hashes(sets))
     shared = keys.groupBy("key").agg(F.min("node").alias("b"), F.max("node").alias("most")).filter("b < most")
     near = components(keys.join(shared, "key").select(F.col("node").alias("a"), "b").distinct())
@@ -202,25 +213,35 @@ def link_sets(sets: DataFrame) -> DataFrame:
         .withColumn("bin", F.when(F.col("tiles") == 1, F.pmod(F.xxhash64("component"), F.lit(bins)))
                     .otherwise(-F.col("component") - 1))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
-        .select("node", "bin", F.least("tile", "other").alias("i"), F.greatest("tile", "other").alias("j"))
+        .select("node", "bin", "tile", F.least("tile", "other").alias("i"), F.greatest("tile", "other").alias("j"))
     )
 
     def joined(rows: pa.Table) -> pa.Table:
         nodes = rows["node"].to_numpy()
-        first = linked([np.frombuffer(h, dtype=np.uint64) for h in rows["hashes"].to_pylist()])
-        other = first != np.arange(len(nodes))
-        return pa.table({"a": nodes[other], "b": nodes[first[other]]})
+        first, links = linked([np.frombuffer(h, dtype=np.uint64) for h in rows["hashes"].to_pylist()],
+                              rows["documents"].to_numpy(), rows["tile"].to_numpy(), rows["i"][0] != rows["j"][0])
+        some = links > 0
+        return pa.table({"a": nodes[some], "b": nodes[first[some]], "links": links[some]})
 
-    return placed.join(sets, "node").groupBy("bin", "i", "j").applyInArrow(joined, "a bigint, b bigint")
+    return placed.join(sets, "node").groupBy("bin", "i", "j").applyInArrow(joined, "a bigint, b bigint, links bigint")
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
-    """``doc_id, n_shingles, component_id`` for every row; a component is named by its smallest doc_id."""
+    """``doc_id, n_shingles, component_id, n_links`` for every row; a component is named by its smallest doc_id.
+
+    ``n_links`` counts the other documents that the row's own links with; it is null for rows without an id.
+    """
     found = materialize(shingle_sets(docs))
     sets = found.filter("digest IS NOT NULL").groupBy("digest").agg(
-        F.min("doc_id").alias("node"), F.first("hashes", ignorenulls=True).alias("hashes"))
+        F.min("doc_id").alias("node"), F.first("hashes", ignorenulls=True).alias("hashes"),
+        F.count_distinct("doc_id").alias("documents"))
     sets = materialize(sets.filter("node IS NOT NULL"))
-    names = sets.select("digest", "node").join(components(link_sets(sets.select("node", "hashes"))), "node", "left").select(
-        "digest", F.coalesce("component", "node").alias("component_id"))
+    edges = materialize(link_sets(sets.select("node", "hashes", "documents")))
+    links = edges.groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("links"))
+    names = sets.select("digest", "node", "documents").join(
+        components(edges.select("a", "b")), "node", "left").join(links, "node", "left").select(
+        "digest", F.coalesce("component", "node").alias("component_id"),
+        (F.col("documents") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"))
     return found.drop("hashes").join(names, "digest", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"),
+        F.when(F.col("doc_id").isNotNull(), F.coalesce("n_links", F.lit(0).cast("long"))).alias("n_links"))
