@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seatledger.llm import ann, bpe, mixing, ngrams, repeats, secrets, tokenfile, topk, toxicity
+from seatledger.llm import ann, bpe, mixing, ngrams, pieces, repeats, secrets, tokenfile, topk, toxicity
 from seatledger.session import scratch_folder
 
 
@@ -57,6 +57,11 @@ def encode_documents(spark: SparkSession, path: str) -> DataFrame:
     return bpe.round_trip_report(documents(spark, path), vocabulary("byte_bpe_multi_50k.tiktoken"))
 
 
+def encode_pieces(spark: SparkSession, path: str) -> DataFrame:
+    """Encode and decode every document with a vocabulary of word pieces."""
+    return pieces.round_trip_report(documents(spark, path), vocabulary("piece_bpe_32k.model"))
+
+
 def remove_repeats(spark: SparkSession, path: str) -> DataFrame:
     """What every document keeps once strings of 50 bytes that an earlier one has are gone."""
     return repeats.remove_repeats(documents(spark, path)).select(
