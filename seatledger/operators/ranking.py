@@ -18,7 +18,7 @@ costs one task ``rows / width`` tiny rows, not the rows themselves.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -26,35 +26,36 @@ from pyspark.sql import functions as F
 DEFAULT_WIDTH = 1 << 20
 
 
-def running_total(df: DataFrame, keys: Sequence[str], order: str, out: str, value: Column,
-                  inclusive: bool = True, width: int = DEFAULT_WIDTH) -> DataFrame:
-    """Add ``out``: the sum of ``value`` over rows of equal ``keys`` at or before this one.
+def running_totals(df: DataFrame, keys: Sequence[str], order: str, values: Mapping[str, Column],
+                   inclusive: bool = True, width: int = DEFAULT_WIDTH) -> DataFrame:
+    """Add for each name in ``values`` the sum of its column over rows of equal ``keys`` at or before this one.
 
     Rows are ordered by ``order``, which must be a non-null integer unique
-    within a key; ``keys`` must be non-null and ``value`` an integer column.
+    within a key; ``keys`` must be non-null and the values integers.  Without keys, all rows count together.
     With ``inclusive=False`` the row itself is left out.
     """
-    keys = list(keys)
-    bucket, hit = "_rc_bucket", "_rc_hit"
-    staged = df.withColumn(bucket, F.floor(F.col(order) / F.lit(width)).cast("long")) \
-        .withColumn(hit, F.coalesce(value, F.lit(0)).cast("long"))
-    local = staged.withColumn(
-        "_rc_local",
-        F.sum(hit).over(Window.partitionBy(*keys, bucket).orderBy(order)
-                        .rowsBetween(Window.unboundedPreceding, Window.currentRow)),
-    )
-    totals = staged.groupBy(*keys, bucket).agg(F.sum(hit).alias("_rc_total"))
+    keys, names = list(keys), list(values)
+    bucket, hits = "_rc_bucket", {n: f"_rc_hit_{n}" for n in names}
+    # Rows are dealt by key and bucket, since Spark would leave them dealt by key alone where they are already.
+    staged = df.withColumn(bucket, F.floor(F.col(order) / F.lit(width)).cast("long")).withColumns(
+        {hits[n]: F.coalesce(v, F.lit(0)).cast("long") for n, v in values.items()}).repartition(*keys, bucket)
+    inside = Window.partitionBy(*keys, bucket).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = staged.withColumns({f"_rc_local_{n}": F.sum(hits[n]).over(inside) for n in names})
+    totals = staged.groupBy(*keys, bucket).agg(*[F.sum(hits[n]).alias(f"_rc_total_{n}") for n in names])
     earlier = Window.partitionBy(*keys).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(
-        *keys, bucket, F.coalesce(F.sum("_rc_total").over(earlier), F.lit(0)).alias("_rc_offset"))
-    counted = F.col("_rc_offset") + F.col("_rc_local")
-    if not inclusive:
-        counted = counted - F.col(hit)
-    return (
-        local.join(offsets, on=[*keys, bucket], how="inner")
-        .withColumn(out, counted.cast("long"))
-        .drop(bucket, hit, "_rc_local", "_rc_offset")
-    )
+    offsets = totals.select(*keys, bucket, *[
+        F.coalesce(F.sum(f"_rc_total_{n}").over(earlier), F.lit(0)).alias(f"_rc_offset_{n}") for n in names])
+    counted = {n: F.col(f"_rc_offset_{n}") + F.col(f"_rc_local_{n}") - (F.lit(0) if inclusive else F.col(hits[n]))
+               for n in names}
+    return local.join(offsets, on=[*keys, bucket], how="inner").withColumns(
+        {n: c.cast("long") for n, c in counted.items()}).select(
+        *[c for c in df.columns if c not in names], *names)
+
+
+def running_total(df: DataFrame, keys: Sequence[str], order: str, out: str, value: Column,
+                  inclusive: bool = True, width: int = DEFAULT_WIDTH) -> DataFrame:
+    """Add ``out``: the running total of a single column."""
+    return running_totals(df, keys, order, {out: value}, inclusive, width)
 
 
 def running_count(df: DataFrame, keys: Sequence[str], order: str, out: str,

@@ -60,15 +60,18 @@ def run_notification_feed(spark: SparkSession, source: str, sink: str, checkpoin
 STATE_TABLES = ["bookings", "seat_units", "seats", "ticket_sales", "refunds", "passengers", "users"]
 
 
-def _completed_before(spark: SparkSession, state: str, batch_id: int) -> tuple[int | None, int]:
-    """The newest complete state version below ``batch_id``, and the highest booking id given until then."""
+NUMBERS = ["booking_no", "sale_no", "refund_no"]
+
+
+def _completed_before(spark: SparkSession, state: str, batch_id: int) -> tuple[int | None, dict[str, int]]:
+    """The newest complete state version below ``batch_id``, and the highest ids given until then."""
     try:
         done = spark.read.parquet(f"{state}/_versions")
     except AnalysisException:
-        return None, 0
+        return None, {}
     row = done.filter(F.col("version") < batch_id).agg(
-        F.max("version").alias("v"), F.coalesce(F.max("last_booking"), F.lit(0)).alias("last")).first()
-    return row["v"], row["last"]
+        F.max("version").alias("v"), *[F.coalesce(F.max(n), F.lit(0)).alias(n) for n in NUMBERS]).first()
+    return row["v"], {n: row[n] for n in NUMBERS}
 
 
 def _state_version(spark: SparkSession, state: str, opening: str, version: int | None) -> Tables:
@@ -99,22 +102,21 @@ def ticket_log_batch(spark: SparkSession, opening: str, state: str, outcomes: st
     overwrites its own folders.
     """
     def apply(batch: DataFrame, batch_id: int) -> None:
-        version, last_booking = _completed_before(spark, state, batch_id)
+        version, given = _completed_before(spark, state, batch_id)
         t = _state_version(spark, state, opening, version)
         typed = C.commands(batch, ticket_log.ROUTES)
         seen = _applied_seqs(spark, outcomes, batch_id)
         if seen is not None:
             typed = typed.join(seen, "seq", "left_anti")
-        change = ticket_log.apply_ticket_log(t, typed, last_booking=last_booking)
+        change = ticket_log.apply_ticket_log(t, typed, given=given)
         change.outcomes.write.mode("overwrite").parquet(f"{outcomes}/batch={batch_id}")
         target = f"{state}/v={batch_id}"
         for name in STATE_TABLES:
             change.tables.get(name).write.mode("overwrite").parquet(table_path(target, name))
-        given = spark.read.parquet(f"{outcomes}/batch={batch_id}").filter(
-            F.col("accepted") & F.col("route").isin(C.BOOK, C.CUSTOMER_BOOK)).select(F.col("booking_id").alias("id"))
-        last = high_water(t.bookings.select("id").unionByName(given), floor=last_booking).first()["_ids_hw"]
-        spark.createDataFrame([(batch_id, last)], "version long, last_booking long").write.mode("append").parquet(
-            f"{state}/_versions")
+        taken = typed.agg(*[F.coalesce(F.sum(n), F.lit(0)).alias(k) for k, n in ticket_log.ids_taken(typed).items()])
+        last = ticket_log.last_ids(t, given).crossJoin(taken).select(
+            F.lit(batch_id).cast("long").alias("version"), *[(F.col(f"_last_{n}") + F.col(n)).alias(n) for n in NUMBERS])
+        last.write.mode("append").parquet(f"{state}/_versions")
     return apply
 
 

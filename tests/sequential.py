@@ -1,8 +1,8 @@
 """A plain one-request-at-a-time replay of the ticket lifecycle, used as the expected result.
 
 It keeps the whole state in Python dictionaries and applies each typed
-command in ``seq`` order, exactly as the rules read.  New ids follow the
-library's scheme (high-water mark plus ``seq - first_seq + 1``) so that
+command in ``seq`` order, exactly as the rules read.  In the mixed log every
+request takes the next id of its kind, so that
 later requests can refer to rows created earlier in the same batch.
 """
 
@@ -26,9 +26,10 @@ def cents(value) -> int:
 
 
 class Replay:
-    def __init__(self, t: dict, first_seq: int, lines_per_request: int = 1):
+    def __init__(self, t: dict, first_seq: int, in_turn: bool = False):
         self.first_seq = first_seq
-        self.k = lines_per_request
+        self.in_turn = in_turn
+        self.taken = {"bookings": 0, "sales": 0, "refunds": 0}
         self.passengers = {r["id"]: r for r in t["passengers"]}
         self.passports = {r["passport"] for r in t["passengers"]}
         self.users = {r["id"]: dict(r) for r in t["users"]}
@@ -60,8 +61,18 @@ class Replay:
             if u["status"] == "available" and u["booking_id"] is None:
                 heapq.heappush(self.free.setdefault(u["flight_id"], []), uid)
 
-    def new_id(self, hw: int, seq: int) -> int:
-        return hw + seq - self.first_seq + 1
+    def take_ids(self, c: dict) -> None:
+        """Set aside the ids that a request of the mixed log takes, accepted or not."""
+        route, lines = c["route"], len(c["booking_ids"] or []) if c["route"] == CART_PAY else 0
+        self.first_id = {
+            "bookings": self.hw_bookings + self.taken["bookings"] + 1, "sales": self.hw_sales + self.taken["sales"] + 1,
+            "refunds": self.hw_refunds + self.taken["refunds"] + 1}
+        self.taken["bookings"] += route in (BOOK, CUSTOMER_BOOK)
+        self.taken["sales"] += lines + (route in (PAY, CUSTOMER_PAY))
+        self.taken["refunds"] += route in (REFUND, CUSTOMER_REFUND)
+
+    def new_id(self, kind: str, hw: int, seq: int, pos: int = 0) -> int:
+        return self.first_id[kind] + pos if self.in_turn else hw + seq - self.first_seq + 1 + pos
 
     # ---------------------------------------------------------------- seats
 
@@ -115,7 +126,7 @@ class Replay:
             return "no_unit", None
         if passenger_id is None or passenger_id not in self.passengers:
             return "unknown_passenger", None
-        bid = self.new_id(self.hw_bookings, c["seq"])
+        bid = self.new_id("bookings", self.hw_bookings, c["seq"])
         self.bookings[bid] = {"id": bid, "passenger_id": passenger_id,
                               "flight_id": c["flight_id"], "created_at": c["ts"]}
         u = self.units[uid]
@@ -156,7 +167,7 @@ class Replay:
             return "not_owner", None
         if booking_id in self.sale_of:
             return "already_paid", None
-        sid = self.hw_sales + (c["seq"] - self.first_seq) * self.k + pos + 1
+        sid = self.new_id("sales", self.hw_sales, c["seq"], pos)
         self.sales[sid] = {"id": sid, "booking_id": booking_id, "amount": price, "created_at": c["ts"]}
         self.sale_of[booking_id] = sid
         for uid in self.unit_of.get(booking_id, ()):
@@ -198,102 +209,98 @@ class Replay:
             return "exceeds_sale", None
         self.refunded[sale_id] = before + add
         self.refund_count[sale_id] = self.refund_count.get(sale_id, 0) + 1
-        rid = self.new_id(self.hw_refunds, c["seq"])
+        rid = self.new_id("refunds", self.hw_refunds, c["seq"])
         freed = False
         if not (had_any and before >= cap) and before + add >= cap:
             freed = self._release_unit(sale["booking_id"]) > 0
         return None, (rid, freed)
 
 
-def replay(t: dict, cmds: list[dict], cart_stride: bool = False) -> dict[int, dict]:
-    """Outcomes by seq for typed commands (the ``read_commands`` columns).
-
-    With ``cart_stride`` sale ids leave room for every line of the longest cart,
-    as the mixed-log replay numbers them.
-    """
-    cmds = sorted(cmds, key=lambda c: c["seq"])
-    k = 1
-    if cart_stride:
-        k = max([len(c["booking_ids"] or []) for c in cmds if c.get("booking_ids") is not None],
-                default=0) + 1
-    state = Replay(t, cmds[0]["seq"] if cmds else 0, k)
-    out = {}
-    for c in cmds:
-        route = c["route"]
-        o = {"seq": c["seq"], "route": route, "accepted": False, "reason": None}
-        if route in (BOOK, CUSTOMER_BOOK):
-            o.update(flight_id=c["flight_id"], seat_no=None, booking_id=None)
-            if c["malformed"]:
-                o["reason"] = "malformed"
-            elif route == BOOK:
-                if c["passenger_id"] <= 0 or c["flight_id"] <= 0:
-                    o["reason"] = "invalid"
-                else:
-                    reason, made = state.book(c, c["passenger_id"], repair=False)
-                    o["reason"] = reason
-            else:
-                known, pid = state.actor_passenger(c["actor_user_id"], link=True)
-                if not known:
-                    o["reason"] = "unknown_user"
-                elif c["flight_id"] <= 0:
-                    o["reason"] = "invalid"
-                else:
-                    reason, made = state.book(c, pid, repair=True)
-                    o["reason"] = reason
-            if o["reason"] is None:
-                o["accepted"] = True
-                o["booking_id"], o["seat_no"] = made
-        elif route in (PAY, CUSTOMER_PAY):
-            booking = c["target_id"] if route == CUSTOMER_PAY else c["booking_id"]
-            o.update(booking_id=booking, amount=None, sale_id=None)
-            if c["malformed"]:
-                o["reason"] = "malformed"
-            elif booking is None or booking <= 0:
+def step(state: Replay, c: dict) -> dict:
+    """Apply one ticket request."""
+    if state.in_turn:
+        state.take_ids(c)
+    route = c["route"]
+    o = {"seq": c["seq"], "route": route, "accepted": False, "reason": None}
+    if route in (BOOK, CUSTOMER_BOOK):
+        o.update(flight_id=c["flight_id"], seat_no=None, booking_id=None)
+        if c["malformed"]:
+            o["reason"] = "malformed"
+        elif route == BOOK:
+            if c["passenger_id"] <= 0 or c["flight_id"] <= 0:
                 o["reason"] = "invalid"
             else:
-                owner = False
-                if route == CUSTOMER_PAY:
-                    owner = state.users.get(c["actor_user_id"], {}).get("passenger_id")
-                reason, made = state.pay(c, booking, owner)
+                reason, made = state.book(c, c["passenger_id"], repair=False)
                 o["reason"] = reason
-                if reason is None:
-                    o["accepted"] = True
-                    o["sale_id"], o["amount"] = made
-        elif route in (CART_PAY, CART_REMOVE):
-            key = "paid_booking_ids" if route == CART_PAY else "removed_booking_ids"
-            o.update({key: [], "skipped": 0})
-            if c["malformed"]:
-                o["reason"] = "malformed"
-            elif not c["booking_ids"]:
+        else:
+            known, pid = state.actor_passenger(c["actor_user_id"], link=True)
+            if not known:
+                o["reason"] = "unknown_user"
+            elif c["flight_id"] <= 0:
                 o["reason"] = "invalid"
             else:
-                o["accepted"] = True
-                owner = state.users.get(c["actor_user_id"], {}).get("passenger_id")
-                done, skipped = [], 0
-                for pos, bid in enumerate(c["booking_ids"]):
-                    if route == CART_PAY:
-                        reason, _ = state.pay(c, bid, owner, pos)
-                    else:
-                        reason = state.cancel(bid, owner)
-                    if reason is None:
-                        done.append(bid)
-                    else:
-                        skipped += 1
-                o[key], o["skipped"] = done, skipped
-        elif route in (REFUND, CUSTOMER_REFUND):
-            customer = route == CUSTOMER_REFUND
-            sale = c["target_id"] if customer else c["sale_id"]
-            o.update(sale_id=sale, amount=c["amount"], seat_freed=False, refund_id=None)
-            if c["malformed"]:
-                o["reason"] = "malformed"
-            elif sale is None or sale <= 0 or c["amount"] < 0:
-                o["reason"] = "invalid"
-            else:
-                owner = state.users.get(c["actor_user_id"], {}).get("passenger_id")
-                reason, made = state.refund(c, sale, c["amount"], customer, owner)
+                reason, made = state.book(c, pid, repair=True)
                 o["reason"] = reason
+        if o["reason"] is None:
+            o["accepted"] = True
+            o["booking_id"], o["seat_no"] = made
+    elif route in (PAY, CUSTOMER_PAY):
+        booking = c["target_id"] if route == CUSTOMER_PAY else c["booking_id"]
+        o.update(booking_id=booking, amount=None, sale_id=None)
+        if c["malformed"]:
+            o["reason"] = "malformed"
+        elif booking is None or booking <= 0:
+            o["reason"] = "invalid"
+        else:
+            owner = False
+            if route == CUSTOMER_PAY:
+                owner = state.users.get(c["actor_user_id"], {}).get("passenger_id")
+            reason, made = state.pay(c, booking, owner)
+            o["reason"] = reason
+            if reason is None:
+                o["accepted"] = True
+                o["sale_id"], o["amount"] = made
+    elif route in (CART_PAY, CART_REMOVE):
+        key = "paid_booking_ids" if route == CART_PAY else "removed_booking_ids"
+        o.update({key: [], "skipped": 0})
+        if c["malformed"]:
+            o["reason"] = "malformed"
+        elif not c["booking_ids"]:
+            o["reason"] = "invalid"
+        else:
+            o["accepted"] = True
+            owner = state.users.get(c["actor_user_id"], {}).get("passenger_id")
+            done, skipped = [], 0
+            for pos, bid in enumerate(c["booking_ids"]):
+                if route == CART_PAY:
+                    reason, _ = state.pay(c, bid, owner, pos)
+                else:
+                    reason = state.cancel(bid, owner)
                 if reason is None:
-                    o["accepted"] = True
-                    o["refund_id"], o["seat_freed"] = made
-        out[c["seq"]] = o
-    return out, state
+                    done.append(bid)
+                else:
+                    skipped += 1
+            o[key], o["skipped"] = done, skipped
+    elif route in (REFUND, CUSTOMER_REFUND):
+        customer = route == CUSTOMER_REFUND
+        sale = c["target_id"] if customer else c["sale_id"]
+        o.update(sale_id=sale, amount=c["amount"], seat_freed=False, refund_id=None)
+        if c["malformed"]:
+            o["reason"] = "malformed"
+        elif sale is None or sale <= 0 or c["amount"] < 0:
+            o["reason"] = "invalid"
+        else:
+            owner = state.users.get(c["actor_user_id"], {}).get("passenger_id")
+            reason, made = state.refund(c, sale, c["amount"], customer, owner)
+            o["reason"] = reason
+            if reason is None:
+                o["accepted"] = True
+                o["refund_id"], o["seat_freed"] = made
+    return o
+
+
+def replay(t: dict, cmds: list[dict], in_turn: bool = False) -> tuple[dict[int, dict], Replay]:
+    """Outcomes by seq for typed commands (the ``read_commands`` columns), and the tables afterwards."""
+    cmds = sorted(cmds, key=lambda c: c["seq"])
+    state = Replay(t, cmds[0]["seq"] if cmds else 0, in_turn)
+    return {c["seq"]: step(state, c) for c in cmds}, state

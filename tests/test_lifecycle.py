@@ -62,7 +62,7 @@ def test_ticket_log_equals_sequential_replay(spark, scale):
     path = data_dir(scale)
     t = load_tables(spark, path)
     cmds = typed(t, ticket_log.ROUTES)
-    expected, _ = S.replay(python_tables(path), cmds, cart_stride=True)
+    expected, _ = S.replay(python_tables(path), cmds, in_turn=True)
     got = {r["seq"]: r.asDict() for r in ticket_log.apply_ticket_log(t).outcomes.collect()}
     assert set(got) == set(expected)
     columns = ["accepted", "reason", "booking_id", "sale_id", "refund_id"]
@@ -80,7 +80,7 @@ def test_ticket_log_tables_equal_sequential_replay(spark, scale):
     from seatledger.plans import ticket_log
     path = data_dir(scale)
     t = load_tables(spark, path)
-    _, state = S.replay(python_tables(path), typed(t, ticket_log.ROUTES), cart_stride=True)
+    _, state = S.replay(python_tables(path), typed(t, ticket_log.ROUTES), in_turn=True)
     change = ticket_log.apply_ticket_log(t)
     got = change.tables
     assert {r["flight_id"]: r["available_seats"] for r in got.seats.collect()} == \
