@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seatledger.plans import (anonymize, duplicates, exports, identity, inventory, lifecycle, maintenance, planning,
-                              quality, reports, requests, ticket_log, views)
+                              quality, reports, request_log, requests, ticket_log, views)
 from seatledger.session import materialize, scratch_folder
 from seatledger.sources import commands, parquet
 from seatledger.streaming import feeds
@@ -239,6 +239,10 @@ def apply_ticket_log(spark: SparkSession, path: str) -> DataFrame:
     return _stored(spark, ticket_log.apply_ticket_log(load_tables(spark, path)))
 
 
+def replay_request_log(spark: SparkSession, path: str) -> DataFrame:
+    return _stored(spark, request_log.replay_request_log(load_tables(spark, path)))
+
+
 # ------------------------------------------------------------------ request log
 
 def request_log_profile(spark: SparkSession, path: str) -> DataFrame:

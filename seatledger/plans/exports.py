@@ -41,7 +41,7 @@ def money_text(amount: Column) -> Column:
     return amount.cast("decimal(22,2)").cast("string")
 
 
-def _reports(t: Tables) -> DataFrame:
+def stored_reports(t: Tables) -> DataFrame:
     if t.has("reports"):
         return t.get("reports")
     return t.spark.createDataFrame([], SCHEMAS["reports"])
@@ -96,7 +96,7 @@ def snapshot_report(t: Tables, report_type: str, start=None, end=None,
     build, order, columns, money = _SPECS[report_type]
     rows = build(t, lo, hi)
     as_of = as_of or dt.datetime.now(dt.timezone.utc)
-    new_id = high_water(_reports(t)).select((F.col("_ids_hw") + 1).alias("id"))
+    new_id = high_water(stored_reports(t)).select((F.col("_ids_hw") + 1).alias("id"))
     entry = F.struct(*[money_text(F.col(c)).alias(c) if c in money else F.col(c) for c in columns])
     envelope_range = F.struct(F.lit(rfc3339(lo)).cast("string").alias("from"),
                               F.lit(rfc3339(hi)).cast("string").alias("to"))
@@ -119,7 +119,7 @@ def snapshot_report(t: Tables, report_type: str, start=None, end=None,
         snap = listed.crossJoin(new_id).select(
             "id", F.lit(report_type).alias("report_type"),
             F.lit(as_of).cast("timestamp").alias("created_at"), payload.alias("payload"))
-    reports = _reports(t).unionByName(snap)
+    reports = stored_reports(t).unionByName(snap)
     return Change(snap.select("report_type", "created_at", "payload"),
                   t.with_tables(reports=reports), ("reports",), decisions=rows)
 
@@ -146,20 +146,26 @@ def generate_report(t: Tables, report_type: str, start=None, end=None,
 
 # ---------------------------------------------------------------- free-form reports
 
+def report_payload() -> Column:
+    """The payload of a report request as JSON text; JSON null counts as absent."""
+    return F.when(F.col("payload") != "null", F.col("payload"))
+
+
+def report_type_invalid() -> Column:
+    return (F.col("report_type") == "") | (F.char_length("report_type") > 64)
+
+
 def register_reports(t: Tables, cmds: DataFrame | None = None) -> Change:
     """Admin report requests ``{report_type, payload}``: type non-empty and at most 64 characters."""
     cmds = C.commands(t.api_requests, [C.REPORT_CREATE]) if cmds is None else cmds
-    payload = F.when(F.col("payload") == "null", F.lit(None).cast("string")).otherwise(F.col("payload"))
-    x = cmds.withColumn("payload", payload).withColumn("reason", _first_reason(
-        (F.col("malformed"), "malformed"),
-        ((F.col("report_type") == "") | (F.char_length("report_type") > 64), "invalid"),
-    ))
-    x = assign_ids(x, _reports(t), out="_report_id")
+    x = cmds.withColumn("payload", report_payload()).withColumn("reason", _first_reason(
+        (F.col("malformed"), "malformed"), (report_type_invalid(), "invalid")))
+    x = assign_ids(x, stored_reports(t), out="_report_id")
     made = x.filter(F.col("reason").isNull()).select(
         F.col("_report_id").alias("id"), "report_type", F.col("ts").alias("created_at"), "payload")
     outcomes = x.select("seq", F.col("reason").isNull().alias("accepted"), "reason", "report_type",
                         "payload")
-    return Change(outcomes, t.with_tables(reports=_reports(t).unionByName(made)), ("reports",),
+    return Change(outcomes, t.with_tables(reports=stored_reports(t).unionByName(made)), ("reports",),
                   decisions=x.filter(F.col("reason").isNull()).select("seq", "ts", "report_type", "payload"))
 
 
