@@ -93,7 +93,7 @@ def keys_by_document(ids: np.ndarray, texts: list[bytes]) -> list[np.ndarray]:
 def shingle_sets(docs: DataFrame) -> DataFrame:
     """``doc_id, n_shingles, digest, hashes``: the last two only where a partner is possible.
 
-    ``digest`` names the set; ``hashes`` is stored once for each digest and block.
+    ``digest`` names the set; ``hashes`` is stored once for each digest and block, with the smallest doc_id there.
     """
     texts, blocks = in_blocks(docs)
     recurring = recurring_keys(texts, blocks, keys_by_document)
@@ -101,14 +101,16 @@ def shingle_sets(docs: DataFrame) -> DataFrame:
     def sets(block: pa.Table, keys: pa.Table) -> pa.Table:
         out, seen = {"doc_id": [], "n_shingles": [], "digest": [], "hashes": []}, set()
         known = gathered(keys)
+        block = block.sort_by("doc_id")
         for doc_id, text in zip(block["doc_id"].to_pylist(), block["text"].cast(pa.binary()).to_pylist()):
             own = shingles(text)
             digest = hashes = None
             if len(own) and 100 * int(among(own >> np.uint64(64 - KEY_BITS), known).sum()) >= SHARE * len(own):
                 hashes = own.tobytes()
                 digest = hashlib.blake2b(hashes, digest_size=16).digest()
-                hashes = None if digest in seen else hashes
-                seen.add(digest)
+                hashes = None if digest in seen or doc_id is None else hashes
+                if hashes:
+                    seen.add(digest)
             for name, value in zip(out, (doc_id, len(own), digest, hashes)):
                 out[name].append(value)
         return pa.table(out, schema=pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()),
@@ -195,12 +197,13 @@ def linked(sets: list[np.ndarray], documents: np.ndarray, tiles: np.ndarray, acr
     return first, total
 
 
-def link_sets(sets: DataFrame) -> DataFrame:
-    """``a, b, links``: edges between the nodes of ``sets`` (node, hashes, documents) that connect all linked ones.
+def link_sets(sets: DataFrame, held: DataFrame) -> DataFrame:
+    """``a, b, links``: edges between the nodes of ``sets`` (digest, node, documents) that connect all linked ones.
 
+    ``held`` has the hashes of each digest and node, and maybe of further nodes.
     The ``links`` of all rows of ``a`` add up to the documents whose sets link with it.
     """
-    keys = materialize(smallest_hashes(sets))
+    keys = materialize(smallest_hashes(held).join(sets.select("node"), "node", "left_semi"))
     shared = keys.groupBy("key").agg(F.min("node").alias("b"), F.max("node").alias("most")).filter("b < most")
     near = components(keys.join(shared, "key").select(F.col("node").alias("a"), "b").distinct())
     sizes = near.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
@@ -223,7 +226,7 @@ def link_sets(sets: DataFrame) -> DataFrame:
         some = links > 0
         return pa.table({"a": nodes[some], "b": nodes[first[some]], "links": links[some]})
 
-    return placed.join(sets, "node").groupBy("bin", "i", "j").applyInArrow(joined, "a bigint, b bigint, links bigint")
+    return placed.join(sets, "node").join(held, ["node", "digest"]).groupBy("bin", "i", "j").applyInArrow(joined, "a bigint, b bigint, links bigint")
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -232,11 +235,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     ``n_links`` counts the other documents that the row's own links with; it is null for rows without an id.
     """
     found = materialize(shingle_sets(docs))
-    sets = found.filter("digest IS NOT NULL").groupBy("digest").agg(
-        F.min("doc_id").alias("node"), F.first("hashes", ignorenulls=True).alias("hashes"),
-        F.count_distinct("doc_id").alias("documents"))
-    sets = materialize(sets.filter("node IS NOT NULL"))
-    edges = materialize(link_sets(sets.select("node", "hashes", "documents")))
+    sets = materialize(found.filter("digest IS NOT NULL AND doc_id IS NOT NULL").groupBy("digest").agg(
+        F.min("doc_id").alias("node"), F.count_distinct("doc_id").alias("documents")))
+    held = found.filter("hashes IS NOT NULL").select(F.col("doc_id").alias("node"), "digest", "hashes")
+    edges = materialize(link_sets(sets, held))
     links = edges.groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("links"))
     names = sets.select("digest", "node", "documents").join(
         components(edges.select("a", "b")), "node", "left").join(links, "node", "left").select(

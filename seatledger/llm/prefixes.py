@@ -25,7 +25,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from seatledger.session import scratch_folder
+from seatledger.session import stored
 
 #: Turns in a block of the sorted conversations, on average.
 BLOCK = 1 << 18
@@ -33,13 +33,6 @@ HASH = 16
 NOBODY = hashlib.sha256(b"").hexdigest()
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` to the shared folder and read it again, so that Spark knows its size."""
-    folder = scratch_folder(df.sparkSession, name)
-    df.write.parquet(folder)
-    return df.sparkSession.read.parquet(folder)
-
-
 def sequences(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
     """``conv_id, path, words``: the joined hashes of a conversation's turns, and the number of words of each."""
     text, role = F.coalesce("text", F.lit("")), F.coalesce("role", F.lit(""))
