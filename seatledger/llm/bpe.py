@@ -83,7 +83,8 @@ class Codec:
                   for i in range(1, len(token)) if token[:i] in self.ranks and token[i:] in self.ranks]
         pair, merged = np.array(merges, dtype=np.int64).reshape(-1, 2).T
         singles = [(token[0], rank) for token, rank in self.ranks.items() if len(token) == 1]
-        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "200MB"})
+        # All tables are bounded, so the database stays in memory and needs no folder.
+        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "200MB", "temp_directory": ""})
         self._table("merges", pair=np.ascontiguousarray(pair), merged=np.ascontiguousarray(merged))
         self._table("single", byte=np.array([s[0] for s in singles], dtype=np.uint8),
                     id=np.array([s[1] for s in singles], dtype=np.int64))
@@ -137,15 +138,16 @@ class Codec:
         return tiktoken.Encoding("vocabulary", pat_str=PATTERN, mergeable_ranks=self.ranks, special_tokens={})
 
     def decode(self, ids: np.ndarray, sizes: np.ndarray) -> list[bytes]:
-        """The bytes of each run of ids, ``sizes`` long."""
-        self.db.register("tokens_in", pa.table({"text": np.repeat(np.arange(len(sizes)), sizes),
-                                                "pos": np.arange(len(ids)), "id": ids}))
-        rows = self.db.sql(DECODE_SQL).to_arrow_table()
-        self.db.unregister("tokens_in")
-        out = [b""] * len(sizes)
-        for text, characters in zip(rows["text"].to_pylist(), rows["characters"].to_pylist()):
-            out[text] = characters.encode("latin-1")
-        return out
+        """The bytes of each run of ids, ``sizes`` long; long runs are decoded in parts."""
+        texts, out = np.repeat(np.arange(len(sizes)), sizes), [[] for _ in sizes]
+        for start in range(0, len(ids), DECODED_AT_ONCE):
+            part = slice(start, start + DECODED_AT_ONCE)
+            self.db.register("tokens_in", pa.table({"text": texts[part], "pos": np.arange(len(ids[part])), "id": ids[part]}))
+            rows = self.db.sql(DECODE_SQL).to_arrow_table()
+            self.db.unregister("tokens_in")
+            for text, characters in zip(rows["text"].to_pylist(), rows["characters"].to_pylist()):
+                out[text].append(characters.encode("latin-1"))
+        return [b"".join(parts) for parts in out]
 
 
 @lru_cache(maxsize=1)

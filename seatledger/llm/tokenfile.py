@@ -68,9 +68,10 @@ class WordIds(dict):
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
 
     def __missing__(self, word: str) -> bytes:
-        last = word[-1]
-        if last in ".," and word[:-1].isalpha():
-            ids = self[word[:-1]] + self[last]
+        stem, last = word[:-1], word[-1]
+        # Some letters, such as a capital I with a dot, are more than letters once they are normalized.
+        if last in ".," and stem.isalpha() and (stem.isascii() or self.tokenizer.normalizer.normalize_str(stem).isalpha()):
+            ids = self[stem] + self[last]
         elif word.isalpha() and (plain := self.tokenizer.normalizer.normalize_str(word)).isalpha():
             # A word of letters only is one piece, which the model can take directly.
             ids = self[plain] if plain != word else np.array([t.id for t in self.model.tokenize(
