@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from seatledger.llm import bpe, mixing, ngrams, secrets, toxicity
 from seatledger.llm.queries import held_out, vocabulary
-from seatledger.session import scratch_folder
+from seatledger.session import scratch_folder, stored
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -22,9 +22,18 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near copies, the one with the smallest id; repeated rows go too."""
-    copies = ngrams.near_duplicates(docs).filter("component_id < doc_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"]).select(*docs.columns)
+    """One document of each group of near copies, the one with the smallest id.
+
+    Of equal rows one stays.  Documents without words or without an id are no copies of others.
+    """
+    copies = stored(ngrams.near_duplicates(docs).filter("component_id < doc_id").select("doc_id").distinct(), "copies")
+    kept = docs.join(copies, "doc_id", "left_anti")
+    # Only rows whose id comes again can be equal, so no other text is shuffled.
+    again = stored(docs.groupBy("doc_id").count().filter("count > 1").select("doc_id"), "repeated")
+    same = F.col("doc_id").eqNullSafe(F.col("repeated"))
+    again = again.withColumnRenamed("doc_id", "repeated")
+    return kept.join(again, same, "left_anti").unionByName(
+        kept.join(again, same, "left_semi").dropDuplicates(["doc_id", "text"])).select(*docs.columns)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
