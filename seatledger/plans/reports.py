@@ -151,15 +151,6 @@ JOIN flights f ON f.id = b.flight_id JOIN airlines a ON a.id = f.airline_id
 GROUP BY a.code ORDER BY a.code
 """
 
-SEAT_STATUS_COUNTS_SQL = """
-SELECT flight_id,
-       CAST(count(*) FILTER (WHERE status = 'available') AS BIGINT) AS available,
-       CAST(count(*) FILTER (WHERE status = 'held') AS BIGINT) AS held,
-       CAST(count(*) FILTER (WHERE status = 'sold') AS BIGINT) AS sold,
-       CAST(count(*) AS BIGINT) AS total
-FROM seat_units GROUP BY flight_id
-"""
-
 REFUNDED_TOTALS_SQL = """
 SELECT s.id AS sale_id, CAST(coalesce(sum(r.amount), 0) AS DECIMAL(22,2)) AS refunded
 FROM ticket_sales s LEFT JOIN refunds r ON r.sale_id = s.id GROUP BY s.id

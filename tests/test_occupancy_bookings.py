@@ -44,6 +44,15 @@ def test_routes_differing_in_case_and_blanks_are_one(small):
     assert got == [("A", "B", 2, 3, 1, 0, 3, D("157.50"))]
 
 
+def test_seat_counts_take_each_status_exactly(small):
+    assert [tuple(r) for r in reports.seat_status_counts(small).collect()] == [(1, 1, 0, 1, 3)]
+
+
+def test_ledger_names_every_booking_newest_first(small):
+    got = [tuple(r[c] for c in ("id", "full_name", "flight_number", "seat_no")) for r in views.booking_ledger(small).collect()]
+    assert got == [(4, "P2", "TA200", ""), (3, "P2", "TA100", ""), (2, "P1", "TA100", "S002"), (1, "P1", "TA100", "S001")]
+
+
 def test_passenger_bookings_show_the_refund_with_the_highest_id(small):
     got = views.passenger_bookings(small).collect()
     assert [(r["passenger_id"], r["id"], r["seat_no"], r["sale_id"], r["sale_amount"], r["booking_amount"],

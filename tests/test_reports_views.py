@@ -16,7 +16,6 @@ CASES = [
     ("sales_in_range", R.sales_in_range, R.SALES_IN_RANGE_SQL, False),
     ("sales_by_flight", R.sales_by_flight, R.SALES_BY_FLIGHT_SQL, False),
     ("sales_by_airline", R.sales_by_airline, R.SALES_BY_AIRLINE_SQL, True),
-    ("seat_status_counts", R.seat_status_counts, R.SEAT_STATUS_COUNTS_SQL, False),
     ("refunded_totals", R.refunded_totals, R.REFUNDED_TOTALS_SQL, False),
     ("latest_refund", R.latest_refund, R.LATEST_REFUND_SQL, False),
     ("daily_sales", R.daily_sales, R.DAILY_SALES_SQL, True),
@@ -31,7 +30,6 @@ CASES = [
     ("flight_status_board", V.flight_status_board, V.FLIGHT_STATUS_BOARD_SQL, True),
     ("flight_catalog", V.flight_catalog, V.FLIGHT_CATALOG_SQL, True),
     ("bookable_flights", V.bookable_flights, V.BOOKABLE_FLIGHTS_SQL, True),
-    ("booking_ledger", V.booking_ledger, V.BOOKING_LEDGER_SQL, True),
     ("cart_items", V.cart_items, V.CART_ITEMS_SQL, False),
     ("cart_totals", V.cart_totals, V.CART_TOTALS_SQL, False),
     ("refundable_tickets", V.refundable_tickets, V.REFUNDABLE_TICKETS_SQL, False),
