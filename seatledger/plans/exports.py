@@ -19,10 +19,6 @@ from seatledger.sources import commands as C
 from seatledger.sources.parquet import table_path
 from seatledger.tables import Change, Tables
 
-# Reports with a row for each flight grow with the data: their rows go to a table keyed
-# by report id, and the payload keeps only the envelope.
-ROWS_IN_TABLE = ("flight-occupancy",)
-
 _JSON_OPTIONS = {"ignoreNullFields": "false"}
 
 
@@ -81,47 +77,34 @@ _SPECS = {
 }
 
 
-def snapshot_report(t: Tables, report_type: str, start=None, end=None,
-                    as_of: dt.datetime | None = None, rows_folder: str | None = None) -> Change:
+def snapshot_report(t: Tables, report_type: str, start=None, end=None, *, as_of: dt.datetime,
+                    rows_folder: str | None = None) -> Change:
     """Append one ``reports`` row whose JSON payload holds type, range and every report row.
 
-    Money is text with two decimals and counts are numbers.  A report type in
-    ``ROWS_IN_TABLE`` has ``rows_table`` in place of the rows: they are written to
-    ``rows_folder`` (a new one by default) with the report id, so no single
-    cell has to hold an unbounded report.
+    Money is text with two decimals and counts are numbers.  The report is computed once: its rows are
+    written to ``rows_folder`` (a new one by default) with the report's id, and the payload is made from them.
     """
     if report_type not in _SPECS:
         raise ValueError(f"unknown report type {report_type!r}")
     lo, hi = parse_bound(start), parse_bound(end)
     build, order, columns, money = _SPECS[report_type]
-    rows = build(t, lo, hi)
-    as_of = as_of or dt.datetime.now(dt.timezone.utc)
     new_id = high_water(stored_reports(t)).select((F.col("_ids_hw") + 1).alias("id"))
+    rows_folder = rows_folder or scratch_folder(t.spark, "report-rows")
+    build(t, lo, hi).crossJoin(new_id.withColumnRenamed("id", "report_id")).write.mode("errorifexists").parquet(rows_folder)
+    rows = t.spark.read.parquet(rows_folder).select(*columns)
     entry = F.struct(*[money_text(F.col(c)).alias(c) if c in money else F.col(c) for c in columns])
-    envelope_range = F.struct(F.lit(rfc3339(lo)).cast("string").alias("from"),
-                              F.lit(rfc3339(hi)).cast("string").alias("to"))
-    if report_type in ROWS_IN_TABLE:
-        rows_folder = rows_folder or scratch_folder(t.spark, "report-rows")
-        rows.crossJoin(new_id.withColumnRenamed("id", "report_id")).write.mode("errorifexists") \
-            .parquet(rows_folder)
-        payload = F.to_json(F.struct(F.lit(report_type).alias("type"), envelope_range.alias("range"),
-                                     F.lit(rows_folder).alias("rows_table")), _JSON_OPTIONS)
-        snap = new_id.select("id", F.lit(report_type).alias("report_type"),
-                             F.lit(as_of).cast("timestamp").alias("created_at"), payload.alias("payload"))
-    else:
-        keyed = rows.select(F.struct(F.col(order).alias("k"), entry.alias("v")).alias("_e"))
-        listed = keyed.agg(F.sort_array(F.collect_list("_e")).alias("_all"))
-        payload = F.to_json(F.struct(
-            F.lit(report_type).alias("type"), envelope_range.alias("range"),
-            F.coalesce(F.transform("_all", lambda e: e["v"]),
-                       F.array().cast("array<" + entry_type(rows, columns, money) + ">")).alias("rows")),
-            _JSON_OPTIONS)
-        snap = listed.crossJoin(new_id).select(
-            "id", F.lit(report_type).alias("report_type"),
-            F.lit(as_of).cast("timestamp").alias("created_at"), payload.alias("payload"))
-    reports = stored_reports(t).unionByName(snap)
+    listed = rows.select(F.struct(F.col(order).alias("k"), entry.alias("v")).alias("_e")).agg(
+        F.sort_array(F.collect_list("_e")).alias("_all"))
+    payload = F.to_json(F.struct(
+        F.lit(report_type).alias("type"),
+        F.struct(F.lit(rfc3339(lo)).cast("string").alias("from"), F.lit(rfc3339(hi)).cast("string").alias("to")).alias("range"),
+        F.coalesce(F.transform("_all", lambda e: e["v"]),
+                   F.array().cast("array<" + entry_type(rows, columns, money) + ">")).alias("rows")), _JSON_OPTIONS)
+    snap = listed.crossJoin(new_id).select(
+        "id", F.lit(report_type).alias("report_type"), F.lit(as_of).cast("timestamp").alias("created_at"),
+        payload.alias("payload"))
     return Change(snap.select("report_type", "created_at", "payload"),
-                  t.with_tables(reports=reports), ("reports",), decisions=rows)
+                  t.with_tables(reports=stored_reports(t).unionByName(snap)), ("reports",), decisions=rows.orderBy(order))
 
 
 def entry_type(rows: DataFrame, columns: list[str], money: list[str]) -> str:
@@ -132,15 +115,15 @@ def entry_type(rows: DataFrame, columns: list[str], money: list[str]) -> str:
     return "struct<" + ",".join(fields) + ">"
 
 
-def generate_report(t: Tables, report_type: str, start=None, end=None,
-                    as_of: dt.datetime | None = None, rows_folder: str | None = None) -> Change:
+def generate_report(t: Tables, report_type: str, start=None, end=None, *, as_of: dt.datetime,
+                    rows_folder: str | None = None) -> Change:
     """Report job: validate the RFC 3339 bounds, return the rows and append a snapshot.
 
     A malformed bound raises before anything is appended.  Outcomes are the
     report rows; the snapshot is in ``tables.reports``.
     """
     parse_bound(start), parse_bound(end)
-    snap = snapshot_report(t, report_type, start, end, as_of, rows_folder=rows_folder)
+    snap = snapshot_report(t, report_type, start, end, as_of=as_of, rows_folder=rows_folder)
     return Change(snap.decisions, snap.tables, snap.changed, decisions=snap.outcomes)
 
 

@@ -299,7 +299,7 @@ def test_inclusive_bounds_and_bad_text(spark):
     with pytest.raises(BadBound):
         reports.sales_summary(t, "2026-03-01")
     with pytest.raises(BadBound):
-        exports.generate_report(t, "sales-by-airline", "yesterday")
+        exports.generate_report(t, "sales-by-airline", "yesterday", as_of=T0)
 
 
 def test_snapshot_payload(spark):

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import json
 from decimal import Decimal as D
 
 import pytest
 
-from seatledger.plans import reports, views
+from seatledger.plans import exports, reports, views
 from tests.test_edge_cases import T0, at, base_rows, make_tables
 
 
@@ -44,6 +45,18 @@ def test_routes_differing_in_case_and_blanks_are_one(small):
     assert got == [("A", "B", 2, 3, 1, 0, 3, D("157.50"))]
 
 
+@pytest.mark.parametrize("report_type,money,count", [("flight-occupancy", ["150.50", "7.00", "0.00"], 3),
+                                                     ("sales-by-airline", ["157.50"], 1)])
+def test_snapshots_hold_their_rows_and_store_them_by_report(spark, small, tmp_path, report_type, money, count):
+    change = exports.generate_report(small, report_type, as_of=T0, rows_folder=str(tmp_path / "rows"))
+    snapshot, = change.tables.reports.collect()
+    payload = json.loads(snapshot["payload"])
+    assert (payload["type"], payload["range"]) == (report_type, {"from": None, "to": None})
+    assert [r.get("revenue_sum", r.get("sum_amount")) for r in payload["rows"]] == money
+    assert change.outcomes.count() == count
+    assert [r["report_id"] for r in spark.read.parquet(str(tmp_path / "rows")).collect()] == [snapshot["id"]] * count
+
+
 def test_seat_counts_take_each_status_exactly(small):
     assert [tuple(r) for r in reports.seat_status_counts(small).collect()] == [(1, 1, 0, 1, 3)]
 
