@@ -7,15 +7,17 @@ form a component.
 1. A document can only have a partner if that share of its own n-grams occurs
    elsewhere, which :mod:`seatledger.llm.recurring` finds for all n-grams at once.
    Equal sets count as one from here on.
-2. Two linked sets share one of their smallest hashes, so a component of sets
-   that share such a hash holds every partner of its members.
+2. Two linked sets share one of their rarest n-grams, in an order that is the same for
+   all sets, so a component of sets that share such an n-gram holds every partner of its
+   members.  Passages that many documents quote are common and join nothing.
 3. Within a bin of such components, n-grams are hashed into groups and a set becomes
    the point of its group counts.  An R-tree over these points bounds the overlap
    of a set with a whole node by the summed minima of the coordinates.  All pairs that
    survive the bound are verified by their exact intersection, so links are counted too.
 
 Components larger than a bin are cut into tiles, and every tile and every pair of
-tiles is joined by a task of its own.  N-grams are compared by 64-bit hashes.
+tiles is joined by a task of its own.  N-grams are compared by 48-bit hashes, of which
+two sets of a thousand n-grams share a wrong one in one of 300 million cases.
 
 Documents without words have empty sets and link with nothing; with fewer than
 five words, the whole sequence is the only n-gram.  Null ids and repeated rows of
@@ -32,7 +34,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seatledger.llm.recurring import KEY_BITS, among, gathered, in_blocks, ordered, recurring_keys
+from seatledger.llm.recurring import KEY_BITS, gathered_spread, in_blocks, pack, recurring_keys, unpack
 from seatledger.operators.components import components
 from seatledger.session import materialize
 
@@ -90,50 +92,61 @@ def keys_by_document(ids: np.ndarray, texts: list[bytes]) -> list[np.ndarray]:
     return [np.unique(shingles(t) >> np.uint64(64 - KEY_BITS)) for t in texts]
 
 
+def rarest(own: np.ndarray, spread: np.ndarray) -> np.ndarray:
+    """The hashes of a set of which every partner must have at least one.
+
+    A partner has ``SHARE`` per cent of the set, so it can't miss all of the others.  Both
+    sets take them by spread and then by hash; hashes that no other document has are left out.
+    """
+    first = np.argsort(spread, kind="stable")[:len(own) - -(-SHARE * len(own) // 100) + 1]
+    return own[first[spread[first] > 0]]
+
+
 def shingle_sets(docs: DataFrame) -> DataFrame:
-    """``doc_id, n_shingles, digest, hashes``: the last two only where a partner is possible.
+    """``doc_id, n_shingles, digest, hashes, rare``: the last three only where a partner is possible.
 
-    ``digest`` names the set; ``hashes`` is stored once for each digest and block, with the smallest doc_id there.
+    ``digest`` names the set; ``hashes`` and its :func:`rarest` are stored once for each digest and block,
+    with the smallest doc_id there.
     """
     texts, blocks = in_blocks(docs)
     recurring = recurring_keys(texts, blocks, keys_by_document)
 
     def sets(block: pa.Table, keys: pa.Table) -> pa.Table:
-        out, seen = {"doc_id": [], "n_shingles": [], "digest": [], "hashes": []}, set()
-        known = gathered(keys)
+        out, seen = {"doc_id": [], "n_shingles": [], "digest": [], "hashes": [], "rare": []}, set()
+        known, known_spread = gathered_spread(keys)
+        known, known_spread = np.append(known, ~np.uint64(0)), np.append(known_spread, np.uint8(0))
         block = block.sort_by("doc_id")
         for doc_id, text in zip(block["doc_id"].to_pylist(), block["text"].cast(pa.binary()).to_pylist()):
             own = shingles(text)
-            digest = hashes = None
-            if len(own) and 100 * int(among(own >> np.uint64(64 - KEY_BITS), known).sum()) >= SHARE * len(own):
-                hashes = own.tobytes()
-                digest = hashlib.blake2b(hashes, digest_size=16).digest()
-                hashes = None if digest in seen or doc_id is None else hashes
-                if hashes:
+            key = own >> np.uint64(64 - KEY_BITS)
+            at = np.searchsorted(known, key)
+            spread = np.where(known[at] == key, known_spread[at], 0)
+            digest = hashes = rare = None
+            if len(own) and 100 * np.count_nonzero(spread) >= SHARE * len(own):
+                digest = hashlib.blake2b(own.tobytes(), digest_size=16).digest()
+                if digest not in seen and doc_id is not None:
                     seen.add(digest)
-            for name, value in zip(out, (doc_id, len(own), digest, hashes)):
+                    hashes, rare = pack(key), rarest(own, spread).tobytes()
+            for name, value in zip(out, (doc_id, len(own), digest, hashes, rare)):
                 out[name].append(value)
-        return pa.table(out, schema=pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()),
-                                               ("digest", pa.binary()), ("hashes", pa.binary())]))
+        return pa.table(out, schema=pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("digest", pa.binary()),
+                                               ("hashes", pa.binary()), ("rare", pa.binary())]))
 
     return texts.groupBy("block").cogroup(recurring.groupBy("block")).applyInArrow(
-        sets, "doc_id bigint, n_shingles bigint, digest binary, hashes binary")
+        sets, "doc_id bigint, n_shingles bigint, digest binary, hashes binary, rare binary")
 
 
-def smallest_hashes(sets: DataFrame) -> DataFrame:
-    """``node, key``: of each set the hashes of which a partner must have at least one."""
+def rare_keys(sets: DataFrame) -> DataFrame:
+    """``node, key``: a row for each of a set's rarest hashes."""
 
-    def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = []
-            for data in batch["hashes"].to_pylist():
-                own = np.frombuffer(data, dtype=np.uint64)
-                found.append(own[:len(own) - -(-SHARE * len(own) // 100) + 1].view(np.int64))
+            found = [np.frombuffer(data, dtype=np.int64) for data in batch["rare"].to_pylist()]
             if found:
                 yield pa.RecordBatch.from_arrays([pa.array(np.repeat(
                     batch["node"].to_numpy(), [len(f) for f in found])), pa.array(np.concatenate(found))], ["node", "key"])
 
-    return sets.select("node", "hashes").mapInArrow(prefixes, "node bigint, key bigint")
+    return sets.select("node", "rare").mapInArrow(listed, "node bigint, key bigint")
 
 
 class CountTree:
@@ -200,10 +213,10 @@ def linked(sets: list[np.ndarray], documents: np.ndarray, tiles: np.ndarray, acr
 def link_sets(sets: DataFrame, held: DataFrame) -> DataFrame:
     """``a, b, links``: edges between the nodes of ``sets`` (digest, node, documents) that connect all linked ones.
 
-    ``held`` has the hashes of each digest and node, and maybe of further nodes.
+    ``held`` has the hashes and rarest hashes of each digest and node, and maybe of further nodes.
     The ``links`` of all rows of ``a`` add up to the documents whose sets link with it.
     """
-    keys = materialize(smallest_hashes(held).join(sets.select("node"), "node", "left_semi"))
+    keys = materialize(rare_keys(held.join(sets.select("node"), "node", "left_semi")))
     shared = keys.groupBy("key").agg(F.min("node").alias("b"), F.max("node").alias("most")).filter("b < most")
     near = components(keys.join(shared, "key").select(F.col("node").alias("a"), "b").distinct())
     sizes = near.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
@@ -221,12 +234,13 @@ def link_sets(sets: DataFrame, held: DataFrame) -> DataFrame:
 
     def joined(rows: pa.Table) -> pa.Table:
         nodes = rows["node"].to_numpy()
-        first, links = linked([np.frombuffer(h, dtype=np.uint64) for h in rows["hashes"].to_pylist()],
+        first, links = linked([unpack(h) for h in rows["hashes"].to_pylist()],
                               rows["documents"].to_numpy(), rows["tile"].to_numpy(), rows["i"][0] != rows["j"][0])
         some = links > 0
         return pa.table({"a": nodes[some], "b": nodes[first[some]], "links": links[some]})
 
-    return placed.join(sets, "node").join(held, ["node", "digest"]).groupBy("bin", "i", "j").applyInArrow(joined, "a bigint, b bigint, links bigint")
+    return placed.join(sets, "node").join(held.drop("rare"), ["node", "digest"]).groupBy("bin", "i", "j").applyInArrow(
+        joined, "a bigint, b bigint, links bigint")
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -237,13 +251,13 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     found = materialize(shingle_sets(docs))
     sets = materialize(found.filter("digest IS NOT NULL AND doc_id IS NOT NULL").groupBy("digest").agg(
         F.min("doc_id").alias("node"), F.count_distinct("doc_id").alias("documents")))
-    held = found.filter("hashes IS NOT NULL").select(F.col("doc_id").alias("node"), "digest", "hashes")
+    held = found.filter("hashes IS NOT NULL").select(F.col("doc_id").alias("node"), "digest", "hashes", "rare")
     edges = materialize(link_sets(sets, held))
     links = edges.groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("links"))
     names = sets.select("digest", "node", "documents").join(
         components(edges.select("a", "b")), "node", "left").join(links, "node", "left").select(
         "digest", F.coalesce("component", "node").alias("component_id"),
         (F.col("documents") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"))
-    return found.drop("hashes").join(names, "digest", "left").select(
+    return found.drop("hashes", "rare").join(names, "digest", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"),
         F.when(F.col("doc_id").isNotNull(), F.coalesce("n_links", F.lit(0).cast("long"))).alias("n_links"))

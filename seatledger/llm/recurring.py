@@ -25,13 +25,16 @@ KEY_BITS, KEY_BYTES = 48, 6
 
 
 def pack(keys: np.ndarray) -> bytes:
-    """Keys below 2^48 in six bytes each."""
-    return np.ascontiguousarray(keys.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :KEY_BYTES]).tobytes()
+    """Sorted keys below 2^48 in six bytes each: all lowest bytes first, all highest last.
+
+    Neighbours share their high bytes, so Spark's compression takes most of these away.
+    """
+    return keys.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :KEY_BYTES].T.tobytes()
 
 
 def unpack(data: bytes) -> np.ndarray:
     out = np.zeros((len(data) // KEY_BYTES, 8), dtype=np.uint8)
-    out[:, :KEY_BYTES] = np.frombuffer(data, dtype=np.uint8).reshape(-1, KEY_BYTES)
+    out[:, :KEY_BYTES] = np.frombuffer(data, dtype=np.uint8).reshape(KEY_BYTES, -1).T
     return out.view("<u8").ravel()
 
 
@@ -64,7 +67,10 @@ def ordered(block: pa.Table) -> tuple[np.ndarray, list[bytes]]:
 
 def recurring_keys(texts: DataFrame, buckets: int,
                    keys_of: Callable[[np.ndarray, list[bytes]], list[np.ndarray]]) -> DataFrame:
-    """``block, keys``: for each block, packed parts of its keys that another document has too.
+    """``block, keys, spread``: for each block, packed parts of its keys that another document has too.
+
+    ``spread`` has a byte for each key, the binary logarithm of how many documents have it,
+    where a block counts as two at most.  It is the same in every block.
 
     ``keys_of`` gets a block's ids and texts and returns arrays of keys, each
     without repeats and from one document or several of equal id.
@@ -84,17 +90,27 @@ def recurring_keys(texts: DataFrame, buckets: int,
     def answered(bucket: pa.Table) -> pa.Table:
         parts = [unpack(k) for k in bucket["keys"].to_pylist()]
         every = np.sort(np.concatenate(parts))
-        again = np.unique(every[1:][every[1:] == every[:-1]])
+        again, times = np.unique(every, return_counts=True)
+        again, times = again[times > 1], times[times > 1]
+        spread = np.log2(times).astype(np.uint8)
         found = [np.unique(p[among(p, again)]) for p in parts]
-        return pa.table({"block": bucket["block"], "keys": pa.array([pack(f) for f in found], pa.binary())})
+        return pa.table({"block": bucket["block"], "keys": pa.array([pack(f) for f in found], pa.binary()),
+                         "spread": pa.array([spread[np.searchsorted(again, f)].tobytes() for f in found], pa.binary())})
 
     return (texts.groupBy("block").applyInArrow(sent, "bucket bigint, block int, keys binary")
-            .groupBy("bucket").applyInArrow(answered, "block int, keys binary"))
+            .groupBy("bucket").applyInArrow(answered, "block int, keys binary, spread binary"))
 
 
 def gathered(keys: pa.Table) -> np.ndarray:
     """The sorted keys of all parts a block got back."""
-    return np.sort(unpack(b"".join(keys["keys"].to_pylist())))
+    return gathered_spread(keys)[0]
+
+
+def gathered_spread(keys: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted keys of all parts a block got back, and the spread of each."""
+    every = np.concatenate([np.zeros(0, dtype=np.uint64), *map(unpack, keys["keys"].to_pylist())])
+    order = np.argsort(every)
+    return every[order], np.frombuffer(b"".join(keys["spread"].to_pylist()), dtype=np.uint8)[order]
 
 
 def among(keys: np.ndarray, known: np.ndarray) -> np.ndarray:
