@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seatledger.plans import (anonymize, duplicates, exports, identity, inventory, lifecycle, maintenance, planning,
-                              quality, reports, request_log, requests, ticket_log, views)
+                              quality, reports, request_log, requests, ticket_log, versions, views)
 from seatledger.session import materialize, scratch_folder
 from seatledger.sources import commands, parquet
 from seatledger.streaming import feeds
@@ -365,6 +365,13 @@ def write_tables(spark: SparkSession, path: str) -> DataFrame:
                                 ["bookings", "seat_units", "seats", "ticket_sales", "refunds"])
 
 
+def diff_versions(spark: SparkSession, path: str) -> DataFrame:
+    """What the ticket log changes in the stored tables."""
+    t, folder = load_tables(spark, path), scratch_folder(spark, "ticket-log")
+    exports.write_tables(spark, ticket_log.apply_ticket_log(t), folder, versions.TICKET_TABLES)
+    return versions.diff_versions(spark, t, load_tables(spark, folder), f"{folder}/changes")
+
+
 def snapshot_report(spark: SparkSession, path: str) -> DataFrame:
     t = load_tables(spark, path)
     return _stored(spark, exports.snapshot_report(t, "sales-by-airline", as_of=_log_end(t)))

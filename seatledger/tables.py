@@ -63,6 +63,8 @@ class Change:
     ``notifications`` holds the messages the batch sends, if any.  Jobs whose
     outcome is a table state keep their per-request decisions in ``decisions``.
     ``seat_events`` tells which seat unit was taken or freed by which request.
+    ``rows`` holds, per table, only the rows that the batch wrote or removed (``gone``), for writers that
+    don't store whole tables.
     """
 
     outcomes: DataFrame
@@ -71,3 +73,4 @@ class Change:
     notifications: DataFrame | None = None
     decisions: DataFrame | None = None
     seat_events: DataFrame | None = None
+    rows: dict[str, DataFrame] | None = None

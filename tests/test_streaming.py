@@ -7,10 +7,11 @@ import tempfile
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from seatledger.plans import ticket_log, views
 from seatledger.streaming import feeds
-from seatledger.tables import load_tables
+from seatledger.tables import Tables, load_tables
 from tests.conftest import data_dir
 from tests.oracle import spark_rows
 
@@ -33,6 +34,12 @@ def _split(source: str, target: str, bounds: list[tuple[int, int]], name_from: i
         pq.write_table(table.filter(mask), os.path.join(target, f"api_requests.parquet.{name_from + i}"))
 
 
+def _named_passengers(t: Tables) -> Tables:
+    """The tables with each booking's passport in place of its passenger's id."""
+    passports = t.passengers.select(F.col("id").alias("passenger_id"), "passport")
+    return t.with_tables(bookings=t.bookings.join(passports, "passenger_id", "left").drop("passenger_id"))
+
+
 def test_ticket_log_stream_equals_batch_across_restart(spark):
     source = data_dir("sf0.001")
     seqs = pq.read_table(os.path.join(source, "api_requests.parquet"))["seq"].to_pylist()
@@ -43,13 +50,24 @@ def test_ticket_log_stream_equals_batch_across_restart(spark):
     os.makedirs(incoming)
     state, outcomes, checkpoint = (os.path.join(folder, p) for p in ("state", "outcomes", "checkpoint"))
     _split(source, incoming, [(0, cut1), (cut1, cut2)])
-    feeds.run_ticket_log(spark, incoming, source, state, outcomes, checkpoint, max_files=1)
+    feeds.run_ticket_log(spark, incoming, source, state, outcomes, checkpoint, max_files=1, snapshot_every=2)
     # a later file repeats the last part of the previous one: repeated seqs must apply once
     _split(source, incoming, [(cut2 - 20, top)], name_from=2)
-    feeds.run_ticket_log(spark, incoming, source, state, outcomes, checkpoint, max_files=1)
+    feeds.run_ticket_log(spark, incoming, source, state, outcomes, checkpoint, max_files=1, snapshot_every=2)
     streamed = {r["seq"]: (r["route"], r["accepted"], r["reason"])
                 for r in feeds.read_outcomes(spark, outcomes).collect()}
     batch = {r["seq"]: (r["route"], r["accepted"], r["reason"])
              for r in ticket_log.apply_ticket_log(load_tables(spark, source)).outcomes.collect()}
     assert feeds.read_outcomes(spark, outcomes).count() == len(streamed)
     assert streamed == batch
+    whole = ticket_log.apply_ticket_log(load_tables(spark, source)).tables
+    left = feeds.ticket_state(spark, state, source)
+    for name in ("bookings", "seats", "ticket_sales", "refunds", "seat_units"):
+        got, want = (_named_passengers(t).get(name) for t in (left, whole))
+        # New units and passengers are numbered within their batch, so their own ids may differ.
+        columns = [c for c in want.columns if (name, c) != ("seat_units", "id")]
+        assert sorted(map(repr, spark_rows(got.select(columns)))) == sorted(map(repr, spark_rows(want.select(columns)))), name
+    # No micro-batch writes a booking that it neither made nor removed.
+    written = spark.read.parquet(os.path.join(state, "changes", "bookings")).filter("NOT gone")
+    assert written.count() > 0
+    assert written.join(load_tables(spark, source).bookings, "id", "left_semi").count() == 0
