@@ -10,9 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seatledger.plans import (anonymize, duplicates, exports, identity, inventory, lifecycle, maintenance, planning,
+from seatledger.plans import (accounting, anonymize, duplicates, exports, identity, inventory, lifecycle, maintenance, planning,
                               quality, reports, request_log, requests, ticket_log, versions, views)
-from seatledger.session import materialize, scratch_folder
+from seatledger.session import materialize, scratch_folder, stored
 from seatledger.sources import commands, parquet
 from seatledger.streaming import feeds
 from seatledger.tables import Change, load_tables
@@ -197,6 +197,13 @@ def assign_missing_seats(spark: SparkSession, path: str) -> DataFrame:
     return _stored(spark, inventory.assign_missing_seats(load_tables(spark, path)))
 
 
+def expire_unpaid_bookings(spark: SparkSession, path: str) -> DataFrame:
+    change, folder = inventory.expire_unpaid_bookings(load_tables(spark, path)), scratch_folder(spark, "expired")
+    change.decisions.write.parquet(f"{folder}/removed_bookings")
+    change.seat_events.write.parquet(f"{folder}/seated_bookings")
+    return exports.store_change(spark, change, folder)
+
+
 def seat_inventory_audit(spark: SparkSession, path: str) -> DataFrame:
     return inventory.seat_inventory_audit(load_tables(spark, path))
 
@@ -448,3 +455,13 @@ def match_duplicate_passengers(spark: SparkSession, path: str) -> DataFrame:
 
 def anonymize_extract(spark: SparkSession, path: str) -> DataFrame:
     return anonymize.anonymize_extract(spark, load_tables(spark, path), scratch_folder(spark, "anonymous"))
+
+
+def merge_duplicate_passengers(spark: SparkSession, path: str) -> DataFrame:
+    change, folder = duplicates.merge_duplicate_passengers(load_tables(spark, path)), scratch_folder(spark, "merged")
+    change.decisions.write.parquet(f"{folder}/replaced_passengers")
+    return exports.store_change(spark, change, folder)
+
+
+def unearned_revenue(spark: SparkSession, path: str) -> DataFrame:
+    return stored(accounting.unearned_revenue(load_tables(spark, path)), "unearned-revenue")

@@ -11,9 +11,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from seatledger.functions.timerange import parse_bound
 from seatledger.operators.ids import high_water, offset_ids
 from seatledger.operators.ranking import rank_within
 from seatledger.plans.views import free_units
+from seatledger.session import materialize
 from seatledger.tables import Change, Tables
 
 
@@ -210,6 +212,56 @@ def assign_missing_seats(t: Tables) -> Change:
     return Change(assigned, t.with_tables(seat_units=units), ("seat_units",))
 
 
+def expire_unpaid_bookings(t: Tables, as_of="2026-07-01T00:00:00Z", max_age_days: int = 3) -> Change:
+    """Remove bookings unpaid for ``max_age_days`` and give free units to bookings that have none.
+
+    Paid bookings are seated first, then unpaid ones, each by id and taking the lowest free unit; fully refunded
+    ones are not seated.  Units become 'sold' or 'held', and the flight's counter follows, staying between 0 and its
+    total.  Outcomes, one per flight: ``flight_id, expired, freed, seated, waiting, available_seats``.
+    ``decisions`` holds the removed bookings, and ``seat_events`` each seated booking with its unit.  A second run
+    changes nothing.
+    """
+    latest = F.lit(parse_bound(as_of)) - F.make_dt_interval(F.lit(max_age_days))
+    paid = t.ticket_sales.select(F.col("booking_id").alias("id")).distinct()
+    expired = materialize(t.bookings.filter(F.col("created_at") <= latest).join(paid, "id", "left_anti"))
+    bookings = t.bookings.join(expired.select("id"), "id", "left_anti").select(*t.bookings.columns)
+    gone = expired.select(F.col("id").alias("booking_id"), F.lit(True).alias("_freed"))
+    units = materialize(
+        t.seat_units.join(gone, "booking_id", "left")
+        .withColumn("status", F.when(F.col("_freed"), "available").otherwise(F.col("status")))
+        .withColumn("booking_id", F.when(F.col("_freed").isNull(), F.col("booking_id"))))
+
+    pointed = units.filter(F.col("booking_id").isNotNull()).select(F.col("booking_id").alias("id"))
+    refunded = fully_refunded_sales(t).select(F.col("booking_id").alias("id"))
+    unseated = bookings.select("id", "flight_id").join(pointed, "id", "left_anti").join(refunded, "id", "left_anti").join(
+        paid.withColumn("paid", F.lit(True)), "id", "left").withColumn("paid", F.coalesce("paid", F.lit(False)))
+    unseated = materialize(rank_within(unseated, ["flight_id", "paid"], "id", "n"))
+    first = unseated.filter("paid").groupBy("flight_id").agg(F.count(F.lit(1)).alias("_paid"))
+    queue = unseated.join(first, "flight_id", "left").withColumn(
+        "n", F.when(F.col("paid"), F.col("n")).otherwise(F.col("n") + F.coalesce("_paid", F.lit(0))))
+    free = rank_within(free_units(t, units).select(F.col("id").alias("unit_id"), "flight_id", "seat_no"),
+                       ["flight_id"], "unit_id", "n")
+    seated = materialize(queue.join(free, ["flight_id", "n"]).select(
+        F.col("id").alias("booking_id"), "flight_id", "unit_id", "seat_no", "paid"))
+
+    given = seated.select(F.col("unit_id").alias("id"), F.col("booking_id").alias("_booking"), "paid")
+    seat_units = units.join(given, "id", "left").withColumn(
+        "status", F.when(F.col("paid"), "sold").when(~F.col("paid"), "held").otherwise(F.col("status"))).withColumn(
+        "booking_id", F.coalesce("_booking", "booking_id")).select(*t.seat_units.columns)
+
+    per_flight = t.flights.select(F.col("id").alias("flight_id"))
+    for name, rows in (("expired", expired), ("freed", units.filter("_freed")), ("seated", seated), ("_unseated", unseated)):
+        per_flight = per_flight.join(rows.groupBy("flight_id").agg(F.count(F.lit(1)).alias(name)), "flight_id", "left")
+    per_flight = per_flight.na.fill(0)
+    free_now = F.least(F.greatest(F.col("available_seats") + F.col("freed") - F.col("seated"), F.lit(0)), F.col("total_seats"))
+    seats = t.seats.join(per_flight, "flight_id", "left").withColumn(
+        "available_seats", F.coalesce(free_now, "available_seats").cast("int")).select(*t.seats.columns)
+    outcomes = per_flight.join(seats.select("flight_id", "available_seats"), "flight_id", "left").select(
+        "flight_id", "expired", "freed", "seated", (F.col("_unseated") - F.col("seated")).alias("waiting"), "available_seats")
+    return Change(outcomes, t.with_tables(bookings=bookings, seat_units=seat_units, seats=seats),
+                  ("bookings", "seat_units", "seats"), decisions=expired, seat_events=seated.drop("paid"))
+
+
 def seat_inventory_audit(t: Tables) -> DataFrame:
     """Per flight, the counter next to the physical units, with the disagreements flagged."""
     s = F.col("status")
