@@ -17,6 +17,7 @@ keep a row each.  An empty table gives files without rows.
 
 from __future__ import annotations
 
+import struct
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -65,23 +66,32 @@ class WordIds(dict):
         return b"".join(map(self.__getitem__, text.split()))
 
     def library(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
+        return packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
+
+    def normalized(self, word: str) -> str:
+        """The word as the vocabulary normalizes it, which only lowers the case of ASCII letters."""
+        return word.lower() if word.isascii() else self.tokenizer.normalizer.normalize_str(word)
 
     def __missing__(self, word: str) -> bytes:
         stem, last = word[:-1], word[-1]
         # Some letters, such as a capital I with a dot, are more than letters once they are normalized.
-        if last in ".," and stem.isalpha() and (stem.isascii() or self.tokenizer.normalizer.normalize_str(stem).isalpha()):
+        if last in ".," and stem.isalpha() and (stem.isascii() or self.normalized(stem).isalpha()):
             ids = self[stem] + self[last]
-        elif word.isalpha() and (plain := self.tokenizer.normalizer.normalize_str(word)).isalpha():
-            # A word of letters only is one piece, which the model can take directly.
-            ids = self[plain] if plain != word else np.array([t.id for t in self.model.tokenize(
-                "".join(map(self.letters.__getitem__, word.encode())))], dtype="<u4").tobytes()
+        elif word.isalpha() and (plain := self.normalized(word)).isalpha():
+            # A word of letters only is one piece, which the model can take directly.  ASCII letters spell themselves.
+            ids = self[plain] if plain != word else packed([t.id for t in self.model.tokenize(
+                word if word.isascii() else "".join(map(self.letters.__getitem__, word.encode())))])
         else:
             ids = self.library(word)
         self[word] = ids
         return ids
 
 
+def packed(ids: list[int]) -> bytes:
+    """Ids as little-endian unsigned 32-bit integers."""
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
 def pack(ids: np.ndarray, block_ids: int, level: int) -> tuple[list[int], bytes]:
     """Compressed planes of each block of ids, and the size of every plane."""
     press = zstandard.ZstdCompressor(level=level)
