@@ -25,11 +25,14 @@ from seatledger.tables import Tables, load_tables
 
 
 def table_stream(spark: SparkSession, path: str, table: str, max_files: int | None = None) -> DataFrame:
-    """The Parquet files of ``table`` under ``path`` as a stream with the declared schema."""
-    reader = spark.readStream.schema(SCHEMAS[table]).option("pathGlobFilter", f"{table}.parquet*")
+    """The Parquet files of ``table`` under ``path`` as a stream with the declared schema.
+
+    A table is a file, several files (``<table>.parquet.1`` and so on) or a folder of them.
+    """
+    reader = spark.readStream.schema(SCHEMAS[table])
     if max_files is not None:
         reader = reader.option("maxFilesPerTrigger", str(max_files))
-    return reader.parquet(path)
+    return reader.parquet(table_path(path, table) + "*")
 
 
 # ---------------------------------------------------------------- notifications

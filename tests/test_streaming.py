@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from seatledger.plans import ticket_log, views
+from seatledger.sources.parquet import table_path
 from seatledger.streaming import feeds
 from seatledger.tables import Tables, load_tables
 from tests.conftest import data_dir
@@ -27,6 +28,18 @@ def test_notification_feed_equals_batch_across_restart(spark):
     assert sorted(spark_rows(got.select(*want.columns))) == sorted(spark_rows(want))
 
 
+def test_notification_feed_reads_tables_stored_as_folders(spark):
+    folder = tempfile.mkdtemp(prefix="feed-test-")
+    source, sink = os.path.join(folder, "tables"), os.path.join(folder, "feed")
+    stored = load_tables(spark, data_dir("sf0.001"))
+    for name in ("ticket_sales", "refunds", "bookings"):
+        stored.get(name).repartition(3).write.parquet(table_path(source, name))
+    feeds.run_notification_feed(spark, source, sink, os.path.join(folder, "checkpoint"))
+    want = views.derive_notifications(stored)
+    assert want.count() > 0
+    assert sorted(spark_rows(spark.read.parquet(sink).select(*want.columns))) == sorted(spark_rows(want))
+
+
 def _split(source: str, target: str, bounds: list[tuple[int, int]], name_from: int = 0) -> None:
     table = pq.read_table(os.path.join(source, "api_requests.parquet"))
     for i, (lo, hi) in enumerate(bounds):
