@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import shutil
 import tempfile
 
 import pyarrow.compute as pc
@@ -47,6 +48,24 @@ def _split(source: str, target: str, bounds: list[tuple[int, int]], name_from: i
         pq.write_table(table.filter(mask), os.path.join(target, f"api_requests.parquet.{name_from + i}"))
 
 
+def test_request_stream_reads_a_file_numbered_files_and_a_folder(spark):
+    folder = tempfile.mkdtemp(prefix="log-stream-test-")
+    log = load_tables(spark, data_dir("sf0.001")).api_requests
+    for kind in ("file", "numbered", "folder"):
+        source, seen = os.path.join(folder, kind), os.path.join(folder, f"{kind}-seen")
+        if kind == "folder":
+            log.repartition(3).write.parquet(table_path(source, "api_requests"))
+        else:
+            os.makedirs(source)
+            if kind == "file":
+                shutil.copy(table_path(data_dir("sf0.001"), "api_requests"), source)
+            else:
+                _split(data_dir("sf0.001"), source, [(0, 500), (500, 2**62)])
+        feeds.table_stream(spark, source, "api_requests").writeStream.format("parquet").option("path", seen).option(
+            "checkpointLocation", os.path.join(folder, f"{kind}-checkpoint")).trigger(availableNow=True).start().awaitTermination()
+        assert sorted(map(repr, spark.read.parquet(seen).collect())) == sorted(map(repr, log.collect())), kind
+
+
 def _named_passengers(t: Tables) -> Tables:
     """The tables with each booking's passport in place of its passenger's id."""
     passports = t.passengers.select(F.col("id").alias("passenger_id"), "passport")
