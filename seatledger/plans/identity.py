@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from seatledger.operators.ids import assign_ids
 from seatledger.plans.lifecycle import _first_reason, _null, link_passengers_for
+from seatledger.session import stored
 from seatledger.sources import commands as C
 from seatledger.tables import Change, Tables
 
@@ -76,14 +77,15 @@ def resolve_identities(t: Tables, cmds: DataFrame | None = None) -> Change:
     ``-`` and the provider's user id.
     """
     cmds = C.commands(t.api_requests, [C.OAUTH_CALLBACK]) if cmds is None else cmds
+    # Stored, since every step and each of the written tables would parse the log again.
+    cmds = stored(cmds.drop("body"), "sign-ins")
     ok = cmds.filter(~F.col("malformed"))
     pair = ["provider", "provider_user_id"]
     first_of_pair = ok.groupBy(*pair).agg(F.min("seq").alias("_pair_first"))
     x = ok.join(first_of_pair, pair, "inner")
     openers = x.filter(F.col("seq") == F.col("_pair_first"))
-    stored = t.users.select("email", F.col("id").alias("_stored_user"))
-    stored = stored.groupBy("email").agg(F.min("_stored_user").alias("_stored_user"))
-    openers = openers.join(stored, "email", "left")
+    known = t.users.groupBy("email").agg(F.min("id").alias("_stored_user"))
+    openers = openers.join(known, "email", "left")
     creators = openers.filter(F.col("_stored_user").isNull()).groupBy("email").agg(
         F.min("seq").alias("_creator_seq"))
     openers = openers.join(creators, "email", "left")
@@ -94,6 +96,7 @@ def resolve_identities(t: Tables, cmds: DataFrame | None = None) -> Change:
         "_user", F.coalesce("_stored_user", "_created_user")).withColumn(
         "outcome", F.when(F.col("_stored_user").isNotNull(), F.lit("linked"))
         .when(F.col("seq") == F.col("_creator_seq"), F.lit("created")).otherwise(F.lit("linked")))
+    openers = stored(openers, "first-sign-ins")
     pair_user = openers.select(*pair, F.col("_user").alias("_pair_user"))
     decided = x.join(pair_user, pair, "inner").join(
         openers.select("seq", "outcome"), "seq", "left").select(
