@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from seatledger.plans import identity
+from seatledger.plans import identity, ticket_log
 from seatledger.tables import Change, load_tables
 from tests.conftest import data_dir
 
@@ -14,3 +14,7 @@ def _reads_log(change: Change) -> list[str]:
 
 def test_sign_ins_are_parsed_once(spark):
     assert _reads_log(identity.resolve_identities(load_tables(spark, data_dir("sf0.001")))) == []
+
+
+def test_ticket_requests_are_parsed_once(spark):
+    assert _reads_log(ticket_log.apply_ticket_log(load_tables(spark, data_dir("sf0.001")))) == []
