@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from seatledger.operators.parts import parts_for
 from seatledger.schema import MAX_LENGTH, MONEY_COLUMNS, NON_EMPTY, NON_NEGATIVE, REQUIRED, SCHEMAS
 from seatledger.sources import commands as C
 from seatledger.sources.parquet import read_table, table_path
@@ -85,9 +86,10 @@ def _violations(df: DataFrame, table: str, name: str) -> DataFrame:
                      F.col("id").cast("long").alias("id"))
 
 
-def _duplicates(df: DataFrame, table: str, columns: list[str], name: str) -> DataFrame:
+def _duplicates(df: DataFrame, table: str, columns: list[str], name: str, parts: int) -> DataFrame:
     """Every row sharing a non-null value of ``columns`` with another row."""
-    keyed = df.filter(F.expr(" AND ".join(f"`{c}` IS NOT NULL" for c in columns)))
+    keyed = df.select(*{"id": None, **dict.fromkeys(columns)}).filter(
+        F.expr(" AND ".join(f"`{c}` IS NOT NULL" for c in columns))).repartition(parts, *columns)
     repeated = keyed.groupBy(*columns).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1)
     return _violations(keyed.join(repeated.select(*columns), columns, "left_semi"), table, name)
 
@@ -121,18 +123,20 @@ def check_constraints(t: Tables) -> DataFrame:
     """``table_name, constraint_name, id`` for every violated key, required column, check and reference.
 
     Row rules of a table share one scan; each unique key is one aggregate
-    (map-side combined) joined back to the rows that share a value; each
-    reference is an anti join to the parent's ids.
+    joined back to the rows that share a value; each reference is an anti join to the parent's ids.
+    Keys are dealt into parts of a bounded number of rows.
     """
+    parts_of = {table: parts_for(t.get(table)) for table in ROW_TABLES}
     parts = [_row_violations(t.get(table), table) for table in ROW_TABLES]
     for table in ROW_TABLES:
-        parts.append(_duplicates(t.get(table), table, ["id"], "id_unique"))
+        parts.append(_duplicates(t.get(table), table, ["id"], "id_unique", parts_of[table]))
     for table, column in UNIQUE:
-        parts.append(_duplicates(t.get(table), table, [column], f"{column}_unique"))
-    parts.append(_duplicates(t.seat_units, "seat_units", ["flight_id", "seat_no"], "flight_seat_unique"))
+        parts.append(_duplicates(t.get(table), table, [column], f"{column}_unique", parts_of[table]))
+    parts.append(_duplicates(t.seat_units, "seat_units", ["flight_id", "seat_no"], "flight_seat_unique",
+                             parts_of["seat_units"]))
     for table, column, parent in FOREIGN_KEYS:
         child = t.get(table).filter(F.col(column).isNotNull())
-        ids = t.get(parent).select(F.col("id").alias(column))
+        ids = t.get(parent).select(F.col("id").alias(column)).repartition(max(parts_of[table], parts_of[parent]), column)
         parts.append(_violations(child.join(ids, column, "left_anti"), table, f"{column}_fk"))
     result = parts[0]
     for p in parts[1:]:
