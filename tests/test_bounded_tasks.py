@@ -5,11 +5,11 @@ from __future__ import annotations
 import pytest
 
 from seatledger.operators import parts
-from seatledger.plans import quality
+from seatledger.plans import inventory, quality
 from tests.test_plans import plan
 
 
-@pytest.mark.parametrize("check", [quality.check_constraints], ids=["constraints"])
+@pytest.mark.parametrize("check", [quality.check_constraints, inventory.audit_tickets], ids=["constraints", "tickets"])
 def test_keys_are_dealt_into_parts_by_number_of_rows(tables, monkeypatch, check):
     expected = sorted(map(tuple, check(tables).collect()), key=str)
     monkeypatch.setattr(parts, "ROWS_PER_PART", 500)
