@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from seatledger.operators import parts
-from seatledger.plans import inventory, quality
+from seatledger.plans import inventory, quality, ticket_log
+from seatledger.tables import load_tables
+from tests.conftest import data_dir
 from tests.test_plans import plan
 
 
@@ -17,3 +20,19 @@ def test_keys_are_dealt_into_parts_by_number_of_rows(tables, monkeypatch, check)
     dealt = check(tables)
     assert wanted > 8 and f", {wanted}), REPARTITION_BY_NUM" in plan(dealt)
     assert sorted(map(tuple, dealt.collect()), key=str) == expected
+
+
+def test_lines_without_a_booking_or_sale_are_not_joined_by_one(spark):
+    t = load_tables(spark, data_dir("sf0.001"))
+    joined = []
+
+    def keep(df):
+        if "_sbooking" in df.columns and "price" in df.columns:
+            joined.append(plan(df))
+        return df.localCheckpoint()
+
+    typed = ticket_log.C.commands(t.api_requests, ticket_log.ROUTES).drop("body")
+    cmds = ticket_log.numbered(t, typed).withColumns({
+        "actor_known": F.lit(True), "actor_pid": F.lit(1).cast("long"), "refused": F.lit(None).cast("string")})
+    ticket_log.replay_tickets(t, cmds, ticket_log._as_stored(t), keep)
+    assert "(rec#" in joined[0] and "= refund)" in joined[0] and "= book)" in joined[0]
